@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The dictionary describes item types, not events: it grows with the number of
-# distinct items a site charts, not with the data. It is broadcast only while
-# its row count stays under this bound; above it the lookup is a shuffle join.
-DICTIONARY_BROADCAST_ROWS = 200_000
-
 
 def item_dictionary(d_items: DataFrame) -> DataFrame:
     """One row per (linksto, itemid); repeated item ids resolved deterministically.
@@ -32,17 +27,6 @@ def item_dictionary(d_items: DataFrame) -> DataFrame:
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it as is.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the
-    small tables it is meant for.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def dictionary_for(d_items: DataFrame | None, linksto: str) -> DataFrame | None:
     """The dictionary rows of one source table: ``(itemid, label, category)``."""
     if d_items is None:
@@ -63,12 +47,13 @@ def attach_item_labels(events: DataFrame, dictionary: DataFrame | None) -> DataF
             F.col("itemid").cast("string").alias("item_label"),
             F.lit("unknown").alias("item_category"),
         )
-    lookup = bounded_broadcast(
-        dictionary.select(
-            F.col("itemid").alias("_d_itemid"), F.col("label").alias("_d_label"),
-            F.col("category").alias("_d_category"),
-        ),
-        DICTIONARY_BROADCAST_ROWS,
+    # The dictionary describes item types, not events, so it stays small as the
+    # data grows; no broadcast is forced. Spark broadcasts it when its measured
+    # size is under the broadcast threshold (adaptive execution re-checks at
+    # run time) and falls back to a shuffle join otherwise.
+    lookup = dictionary.select(
+        F.col("itemid").alias("_d_itemid"), F.col("label").alias("_d_label"),
+        F.col("category").alias("_d_category"),
     )
     joined = events.join(lookup, events["itemid"] == lookup["_d_itemid"], "left")
     return joined.select(

@@ -15,6 +15,7 @@ Features are named ``<prefix>_..._24h``. A stay with no qualifying event gets
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.text import is_urine, medication_category, slug, volume_ml
 from staylens.operators.dictionary import attach_item_labels, dictionary_for
-from staylens.operators.vocabulary import collect_levels, top_levels
+from staylens.operators.vocabulary import top_levels
 from staylens.operators.windows import window_join
 from staylens.plans.cohort import labelled_stays, read_stays
 from staylens.plans.items import note_tags
@@ -37,31 +38,102 @@ class FeatureBlock:
     """Per-stay features of one source, with the vocabularies that shaped them."""
 
     prefix: str
-    wide: DataFrame
+    wide: DataFrame | None
     features: list[str]
-    vocabulary: dict[str, list[str]] = field(default_factory=dict)
+    vocabulary: dict[str, list] = field(default_factory=dict)
 
 
-def learn_levels(pre: DataFrame, level_col: str, weight_col: str, n: int) -> list[str]:
-    """Top ``n`` levels by summed weight (levels with zero weight excluded)."""
-    counts = pre.groupBy(level_col).agg(F.sum(weight_col).alias("rows")).where(F.col("rows") > 0)
-    return collect_levels(top_levels(pre, level_col, n, counts=counts), level_col)
+@dataclass
+class Level:
+    """A pivoted level: vocabulary ``name`` is the top ``n`` of ``column`` by ``weight``."""
+
+    name: str
+    column: str
+    weight: str
+    n: int
+
+
+@dataclass
+class BlockPlan:
+    """A block before its vocabularies are known.
+
+    ``pre`` is the per-stay pre-aggregate; ``levels`` say which vocabularies
+    to learn from it; ``finish`` builds the block once they are known.
+    """
+
+    prefix: str
+    pre: DataFrame
+    levels: list[Level]
+    finish: Callable[[dict[str, list]], FeatureBlock]
 
 
-def _levels(vocabulary: dict | None, name: str, learn) -> list[str]:
-    if vocabulary is not None and name in vocabulary:
-        return list(vocabulary[name])
-    return learn()
+def learn_vocabularies(plans: list[BlockPlan], given: dict | None = None) -> dict[str, dict[str, list]]:
+    """Learn every missing vocabulary of ``plans`` in one Spark job.
+
+    Each vocabulary is a distributed count per level followed by a top-N
+    (ties to the smaller level); the top-N results of all blocks are unioned
+    so only one small result (at most N rows per vocabulary) reaches the driver.
+    ``given`` supplies stored vocabularies, per block prefix, that are reused.
+    """
+    given = given or {}
+    out: dict[str, dict[str, list]] = {p.prefix: dict(given.get(p.prefix, {})) for p in plans}
+    parts, kinds = [], {}
+    for plan in plans:
+        for level in plan.levels:
+            if level.name in out[plan.prefix]:
+                continue
+            counts = plan.pre.groupBy(level.column).agg(F.sum(level.weight).alias("rows"))
+            counts = counts.where(F.col("rows") > 0)
+            top = top_levels(plan.pre, level.column, level.n, counts=counts)
+            kinds[(plan.prefix, level.name)] = dict(plan.pre.dtypes)[level.column]
+            out[plan.prefix][level.name] = []
+            parts.append(top.select(
+                F.lit(plan.prefix).alias("block"), F.lit(level.name).alias("vocabulary"),
+                F.col(level.column).cast("string").alias("level"), "rank",
+            ))
+    if parts:
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        for row in sorted(union.collect(), key=lambda r: (r.block, r.vocabulary, r["rank"])):
+            kind = kinds[(row.block, row.vocabulary)]
+            value = int(row.level) if kind in ("bigint", "int") else row.level
+            out[row.block][row.vocabulary].append(value)
+    return out
+
+
+def build_block(plan: BlockPlan, vocabulary: dict | None = None) -> FeatureBlock:
+    """Learn the plan's vocabularies (unless given) and build the block."""
+    vocab = learn_vocabularies([plan], {plan.prefix: vocabulary} if vocabulary else None)
+    return plan.finish(vocab[plan.prefix])
 
 
 def _count_of(level_col: str, level: str, weight: str = "n") -> Column:
     return F.sum(F.when(F.col(level_col) == F.lit(level), F.col(weight)).otherwise(0))
 
 
+def _sum_of(level_col: str, level: str, value: str) -> Column:
+    return F.coalesce(F.sum(F.when(F.col(level_col) == F.lit(level), F.col(value))), F.lit(0.0))
+
+
 def _used(level_col: str, level: str) -> Column:
     return F.max(F.when(F.col(level_col) == F.lit(level), 1).otherwise(0))
 
 
+def _finisher(prefix: str, pre: DataFrame, fixed: list[Column], pivots) -> Callable:
+    """``finish`` for a block: fixed summaries plus one column per vocabulary level."""
+
+    def finish(vocabulary: dict[str, list]) -> FeatureBlock:
+        aggs = list(fixed)
+        for name, make in pivots:
+            for level in sorted(vocabulary.get(name, []), key=str):
+                aggs.append(make(level))
+        wide = pre.groupBy("stay_id").agg(*aggs)
+        return FeatureBlock(prefix, wide, wide.columns[1:], vocabulary)
+
+    return finish
+
+
 def fill_zeros(stays: DataFrame, block: FeatureBlock) -> DataFrame:
     """One row per stay of ``stays``: the block's features, 0 where the stay has none."""
     joined = stays.select("stay_id").join(block.wide, on="stay_id", how="left")
@@ -75,6 +147,25 @@ def long_features(stays: DataFrame, block: FeatureBlock) -> DataFrame:
     return cast.unpivot("stay_id", block.features, "feature", "value")
 
 
+# ---------------------------------------------------------------------------
+# Chart and lab measurements: count, mean, min and max per top item.
+# ---------------------------------------------------------------------------
+
+
+def measurement_plan(values: DataFrame, prefix: str, top_items: int = 20) -> BlockPlan:
+    """Statistics per (stay, item) for the ``top_items`` items with most numeric values."""
+    from staylens.plans.measurements import item_stats, wide_item_stats
+
+    stats = item_stats(values)
+
+    def finish(vocabulary: dict[str, list]) -> FeatureBlock:
+        items = vocabulary.get("item", [])
+        wide, names = wide_item_stats(stats, items, prefix)
+        return FeatureBlock(prefix, wide, names, vocabulary)
+
+    return BlockPlan(prefix, stats, [Level("item", "itemid", "value_count", top_items)], finish)
+
+
 # ---------------------------------------------------------------------------
 # Inputs: infusions and intake.
 # ---------------------------------------------------------------------------
@@ -82,32 +173,29 @@ def long_features(stays: DataFrame, block: FeatureBlock) -> DataFrame:
 INPUT_COLUMNS = STAY_KEYS + ["starttime", "itemid", "amount", "amountuom", "ordercategoryname"]
 
 
-def input_block(
+def input_plan(
     inputs: DataFrame, stays: DataFrame, dictionary: DataFrame | None,
-    top_categories: int = 12, top_items: int = 12, vocabulary: dict | None = None,
-) -> FeatureBlock:
+    top_categories: int = 12, top_items: int = 12,
+) -> BlockPlan:
     events = attach_item_labels(window_join(inputs, stays, STAY_KEYS, "starttime"), dictionary)
     ml = F.when(F.col("amount").isNotNull(), volume_ml("amount", "amountuom"))
     pre = events.groupBy(
         "stay_id", "itemid", "ordercategoryname",
         slug("ordercategoryname").alias("category_slug"), slug("item_label").alias("item_slug"),
     ).agg(F.count(F.lit(1)).alias("n"), F.count(ml).alias("volume_rows"), F.sum(ml).alias("ml"))
-    cats = _levels(vocabulary, "category", lambda: learn_levels(pre, "category_slug", "n", top_categories))
-    items = _levels(vocabulary, "item", lambda: learn_levels(pre, "item_slug", "volume_rows", top_items))
-    aggs = [
+    fixed = [
         F.sum("n").alias("input_event_count_24h"),
         F.count_distinct("itemid").alias("input_unique_item_count_24h"),
         F.count_distinct("ordercategoryname").alias("input_unique_category_count_24h"),
         F.coalesce(F.sum("ml"), F.lit(0.0)).alias("input_total_volume_ml_24h"),
     ]
-    aggs += [_count_of("category_slug", s).alias(f"input_category_{s}_count_24h") for s in sorted(cats)]
-    aggs += [
-        F.coalesce(F.sum(F.when(F.col("item_slug") == s, F.col("ml"))), F.lit(0.0)).alias(
-            f"input_item_volume_ml_{s}_total_24h")
-        for s in sorted(items)
+    pivots = [
+        ("category", lambda s: _count_of("category_slug", s).alias(f"input_category_{s}_count_24h")),
+        ("item", lambda s: _sum_of("item_slug", s, "ml").alias(f"input_item_volume_ml_{s}_total_24h")),
     ]
-    wide = pre.groupBy("stay_id").agg(*aggs)
-    return FeatureBlock("input", wide, wide.columns[1:], {"category": cats, "item": items})
+    levels = [Level("category", "category_slug", "n", top_categories),
+              Level("item", "item_slug", "volume_rows", top_items)]
+    return BlockPlan("input", pre, levels, _finisher("input", pre, fixed, pivots))
 
 
 # ---------------------------------------------------------------------------
@@ -117,10 +205,10 @@ def input_block(
 OUTPUT_COLUMNS = STAY_KEYS + ["charttime", "itemid", "value", "valueuom"]
 
 
-def output_block(
+def output_plan(
     outputs: DataFrame, stays: DataFrame, dictionary: DataFrame | None,
-    top_items: int = 12, vocabulary: dict | None = None, normalize_urine_units: bool = False,
-) -> FeatureBlock:
+    top_items: int = 12, normalize_urine_units: bool = False,
+) -> BlockPlan:
     """Output features. Urine volume sums raw values of any unit by default
     (1 L adds 1), matching the established feature; ``normalize_urine_units``
     converts litres first."""
@@ -132,20 +220,15 @@ def output_block(
         F.count(F.lit(1)).alias("n"), F.count(ml).alias("volume_rows"), F.sum(ml).alias("ml"),
         F.sum(urine).alias("urine"),
     )
-    items = _levels(vocabulary, "item", lambda: learn_levels(pre, "item_slug", "volume_rows", top_items))
-    aggs = [
+    fixed = [
         F.sum("n").alias("output_event_count_24h"),
         F.count_distinct("itemid").alias("output_unique_item_count_24h"),
         F.coalesce(F.sum("ml"), F.lit(0.0)).alias("output_total_volume_ml_24h"),
         F.coalesce(F.sum("urine"), F.lit(0.0)).alias("output_urine_volume_ml_24h"),
     ]
-    aggs += [
-        F.coalesce(F.sum(F.when(F.col("item_slug") == s, F.col("ml"))), F.lit(0.0)).alias(
-            f"output_item_volume_ml_{s}_total_24h")
-        for s in sorted(items)
-    ]
-    wide = pre.groupBy("stay_id").agg(*aggs)
-    return FeatureBlock("output", wide, wide.columns[1:], {"item": items})
+    pivots = [("item", lambda s: _sum_of("item_slug", s, "ml").alias(f"output_item_volume_ml_{s}_total_24h"))]
+    levels = [Level("item", "item_slug", "volume_rows", top_items)]
+    return BlockPlan("output", pre, levels, _finisher("output", pre, fixed, pivots))
 
 
 # ---------------------------------------------------------------------------
@@ -155,26 +238,27 @@ def output_block(
 PROCEDURE_COLUMNS = STAY_KEYS + ["starttime", "itemid", "ordercategoryname"]
 
 
-def procedure_block(
+def procedure_plan(
     procedures: DataFrame, stays: DataFrame, dictionary: DataFrame | None,
-    top_categories: int = 10, top_items: int = 12, vocabulary: dict | None = None,
-) -> FeatureBlock:
+    top_categories: int = 10, top_items: int = 12,
+) -> BlockPlan:
     events = attach_item_labels(window_join(procedures, stays, STAY_KEYS, "starttime"), dictionary)
     pre = events.groupBy(
         "stay_id", "itemid", "ordercategoryname",
         slug("ordercategoryname").alias("category_slug"), slug("item_label").alias("item_slug"),
     ).agg(F.count(F.lit(1)).alias("n"))
-    cats = _levels(vocabulary, "category", lambda: learn_levels(pre, "category_slug", "n", top_categories))
-    items = _levels(vocabulary, "item", lambda: learn_levels(pre, "item_slug", "n", top_items))
-    aggs = [
+    fixed = [
         F.sum("n").alias("procedure_event_count_24h"),
         F.count_distinct("itemid").alias("procedure_unique_item_count_24h"),
         F.count_distinct("ordercategoryname").alias("procedure_unique_category_count_24h"),
     ]
-    aggs += [_count_of("category_slug", s).alias(f"procedure_category_{s}_count_24h") for s in sorted(cats)]
-    aggs += [_used("item_slug", s).alias(f"procedure_item_{s}_used_24h") for s in sorted(items)]
-    wide = pre.groupBy("stay_id").agg(*aggs)
-    return FeatureBlock("procedure", wide, wide.columns[1:], {"category": cats, "item": items})
+    pivots = [
+        ("category", lambda s: _count_of("category_slug", s).alias(f"procedure_category_{s}_count_24h")),
+        ("item", lambda s: _used("item_slug", s).alias(f"procedure_item_{s}_used_24h")),
+    ]
+    levels = [Level("category", "category_slug", "n", top_categories),
+              Level("item", "item_slug", "n", top_items)]
+    return BlockPlan("procedure", pre, levels, _finisher("procedure", pre, fixed, pivots))
 
 
 # ---------------------------------------------------------------------------
@@ -184,32 +268,30 @@ def procedure_block(
 PRESCRIPTION_COLUMNS = ADMISSION_KEYS + ["starttime", "drug", "route"]
 
 
-def prescription_block(
+def prescription_plan(
     prescriptions: DataFrame, stays: DataFrame, top_categories: int = 12, top_routes: int = 10,
-    top_drugs: int = 15, vocabulary: dict | None = None,
-) -> FeatureBlock:
+    top_drugs: int = 15,
+) -> BlockPlan:
     orders = window_join(prescriptions, stays, ADMISSION_KEYS, "starttime")
     pre = orders.groupBy(
         "stay_id", "drug", "route", medication_category("drug").alias("category"),
         slug("route").alias("route_slug"), slug("drug").alias("drug_slug"),
-    ).agg(F.count(F.lit(1)).alias("n"))
-    pre = pre.withColumn("category_slug", slug("category"))
-    cats = _levels(vocabulary, "category", lambda: learn_levels(pre, "category_slug", "n", top_categories))
-    routes = _levels(vocabulary, "route", lambda: learn_levels(pre, "route_slug", "n", top_routes))
-    drugs = _levels(vocabulary, "drug", lambda: learn_levels(pre, "drug_slug", "n", top_drugs))
-    aggs = [
+    ).agg(F.count(F.lit(1)).alias("n")).withColumn("category_slug", slug("category"))
+    fixed = [
         F.sum("n").alias("prescription_order_count_24h"),
         F.count_distinct("drug").alias("prescription_unique_drug_count_24h"),
         F.count_distinct("route").alias("prescription_unique_route_count_24h"),
         F.count_distinct("category").alias("prescription_unique_category_count_24h"),
     ]
-    aggs += [_count_of("category_slug", s).alias(f"prescription_category_{s}_count_24h") for s in sorted(cats)]
-    aggs += [_count_of("route_slug", s).alias(f"prescription_route_{s}_count_24h") for s in sorted(routes)]
-    aggs += [_used("drug_slug", s).alias(f"prescription_drug_{s}_used_24h") for s in sorted(drugs)]
-    wide = pre.groupBy("stay_id").agg(*aggs)
-    return FeatureBlock(
-        "prescription", wide, wide.columns[1:], {"category": cats, "route": routes, "drug": drugs}
-    )
+    pivots = [
+        ("category", lambda s: _count_of("category_slug", s).alias(f"prescription_category_{s}_count_24h")),
+        ("route", lambda s: _count_of("route_slug", s).alias(f"prescription_route_{s}_count_24h")),
+        ("drug", lambda s: _used("drug_slug", s).alias(f"prescription_drug_{s}_used_24h")),
+    ]
+    levels = [Level("category", "category_slug", "n", top_categories),
+              Level("route", "route_slug", "n", top_routes),
+              Level("drug", "drug_slug", "n", top_drugs)]
+    return BlockPlan("prescription", pre, levels, _finisher("prescription", pre, fixed, pivots))
 
 
 # ---------------------------------------------------------------------------
@@ -223,25 +305,45 @@ NOTE_FLAGS = (
 )
 
 
-def radiology_block(
+def radiology_plan(
     notes: DataFrame, stays: DataFrame, top_modalities: int = 6, top_regions: int = 8,
-    vocabulary: dict | None = None,
-) -> FeatureBlock:
+) -> BlockPlan:
     tagged = note_tags(window_join(notes, stays, ADMISSION_KEYS, "charttime"))
     pre = tagged.groupBy("stay_id", "note_type", "modality", "body_region").agg(
         F.count(F.lit(1)).alias("n"), *[F.max(f).alias(f) for f in NOTE_FLAGS]
     )
-    mods = _levels(vocabulary, "modality", lambda: learn_levels(pre, "modality", "n", top_modalities))
-    regions = _levels(vocabulary, "body_region", lambda: learn_levels(pre, "body_region", "n", top_regions))
-    aggs = [
+    fixed = [
         F.sum("n").alias("radiology_note_count_24h"),
         F.count_distinct("note_type").alias("radiology_unique_note_type_count_24h"),
         *[F.max(f).alias(f"radiology_{f}_24h") for f in NOTE_FLAGS],
     ]
-    aggs += [_count_of("modality", s).alias(f"radiology_modality_{s}_count_24h") for s in sorted(mods)]
-    aggs += [_count_of("body_region", s).alias(f"radiology_body_region_{s}_count_24h") for s in sorted(regions)]
-    wide = pre.groupBy("stay_id").agg(*aggs)
-    return FeatureBlock("radiology", wide, wide.columns[1:], {"modality": mods, "body_region": regions})
+    pivots = [
+        ("modality", lambda s: _count_of("modality", s).alias(f"radiology_modality_{s}_count_24h")),
+        ("body_region", lambda s: _count_of("body_region", s).alias(f"radiology_body_region_{s}_count_24h")),
+    ]
+    levels = [Level("modality", "modality", "n", top_modalities),
+              Level("body_region", "body_region", "n", top_regions)]
+    return BlockPlan("radiology", pre, levels, _finisher("radiology", pre, fixed, pivots))
+
+
+def input_block(inputs, stays, dictionary, vocabulary=None, **kw) -> FeatureBlock:
+    return build_block(input_plan(inputs, stays, dictionary, **kw), vocabulary)
+
+
+def output_block(outputs, stays, dictionary, vocabulary=None, **kw) -> FeatureBlock:
+    return build_block(output_plan(outputs, stays, dictionary, **kw), vocabulary)
+
+
+def procedure_block(procedures, stays, dictionary, vocabulary=None, **kw) -> FeatureBlock:
+    return build_block(procedure_plan(procedures, stays, dictionary, **kw), vocabulary)
+
+
+def prescription_block(prescriptions, stays, vocabulary=None, **kw) -> FeatureBlock:
+    return build_block(prescription_plan(prescriptions, stays, **kw), vocabulary)
+
+
+def radiology_block(notes, stays, vocabulary=None, **kw) -> FeatureBlock:
+    return build_block(radiology_plan(notes, stays, **kw), vocabulary)
 
 
 # ---------------------------------------------------------------------------
