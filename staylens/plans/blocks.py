@@ -456,3 +456,136 @@ STAY_EVENT_SUMMARY_SQL = (
     + " ".join(f"LEFT JOIN {_count_sql(*src)} t{i} ON s.stay_id = t{i}.stay_id"
                for i, src in enumerate(EVENT_COUNT_SOURCES))
 )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the long block outputs.
+# ---------------------------------------------------------------------------
+
+
+def _block_sql(events: str, fixed: list[tuple[str, str]], levels: list[tuple[str, str, int, str, str, str]]) -> str:
+    """Long ``(stay_id, feature, value)`` SQL for a block.
+
+    ``events``: in-window events with a ``stay_id``; ``fixed``: (feature,
+    aggregate) pairs; ``levels``: (level expression, ranking weight, N, name
+    head, name tail, value aggregate) per pivoted vocabulary.
+    """
+    ctes = ["s AS (SELECT * FROM icustays WHERE los IS NOT NULL AND NOT isnan(los) AND los >= 0)",
+            f"e AS ({events})"]
+    cols = ", ".join(f"({agg})::DOUBLE AS \"{name}\"" for name, agg in fixed)
+    ctes.append(f"fx AS (SELECT stay_id, {cols} FROM e GROUP BY stay_id)")
+    values = ["SELECT stay_id, feature, value FROM (UNPIVOT fx ON COLUMNS(* EXCLUDE stay_id) "
+              "INTO NAME feature VALUE value)"]
+    names = ["SELECT unnest([" + ", ".join(f"'{n}'" for n, _ in fixed) + "]) AS feature"]
+    for i, (expr, weight, n, head, tail, value) in enumerate(levels):
+        ctes.append(
+            f"r{i} AS (SELECT lvl FROM (SELECT {expr} AS lvl, sum({weight}) AS n FROM e GROUP BY 1) "
+            f"WHERE n > 0 ORDER BY n DESC, lvl LIMIT {n})")
+        feature = f"'{head}_' || r{i}.lvl || '_{tail}'"
+        values.append(f"SELECT e.stay_id, {feature} AS feature, ({value})::DOUBLE AS value "
+                      f"FROM e JOIN r{i} ON {expr} = r{i}.lvl GROUP BY e.stay_id, r{i}.lvl")
+        names.append(f"SELECT {feature} AS feature FROM r{i}")
+    return (
+        "WITH " + ",\n".join(ctes) + "\n"
+        "SELECT s.stay_id, f.feature, coalesce(v.value, 0)::DOUBLE AS value\n"
+        "FROM s CROSS JOIN (" + " UNION ALL ".join(names) + ") f\n"
+        "LEFT JOIN (" + " UNION ALL ".join(values) + ") v ON v.stay_id = s.stay_id AND v.feature = f.feature"
+    )
+
+
+def _labelled_events_sql(table: str, keys: list[str], time_col: str, cols: str, linksto: str | None) -> str:
+    from staylens.plans.items import ITEM_DICTIONARY_SQL
+
+    on = " AND ".join(f"x.{k} = s.{k}" for k in keys)
+    window = f"x.{time_col} >= s.intime AND x.{time_col} <= s.intime + INTERVAL 24 HOUR"
+    if linksto is None:
+        return f"SELECT s.stay_id, {cols} FROM {table} x JOIN s ON {on} WHERE {window}"
+    return (
+        f"SELECT s.stay_id, {cols}, coalesce(d.label, CAST(x.itemid AS VARCHAR)) AS item_label, "
+        f"coalesce(d.category, 'unknown') AS item_category FROM {table} x JOIN s ON {on} "
+        f"LEFT JOIN (SELECT * FROM ({ITEM_DICTIONARY_SQL}) WHERE linksto = '{linksto}') d ON x.itemid = d.itemid "
+        f"WHERE {window}"
+    )
+
+
+def _slug(expr: str) -> str:
+    from staylens.plans.items import slug_sql
+
+    return slug_sql(expr)
+
+
+def _ml(amount: str, unit: str) -> str:
+    return (f"CASE WHEN {amount} IS NOT NULL AND lower({unit}) = 'l' THEN {amount} * 1000 "
+            f"WHEN {amount} IS NOT NULL AND lower({unit}) = 'ml' THEN {amount} END")
+
+
+INPUT_FEATURES_SQL = _block_sql(
+    _labelled_events_sql("inputevents", STAY_KEYS, "starttime",
+                         f"x.itemid, x.ordercategoryname, {_ml('x.amount', 'x.amountuom')} AS ml", "inputevents"),
+    [("input_event_count_24h", "count(*)"), ("input_unique_item_count_24h", "count(DISTINCT itemid)"),
+     ("input_unique_category_count_24h", "count(DISTINCT ordercategoryname)"),
+     ("input_total_volume_ml_24h", "coalesce(sum(ml), 0)")],
+    [(_slug("e.ordercategoryname"), "1", 12, "input_category", "count_24h", "count(*)"),
+     (_slug("e.item_label"), "(ml IS NOT NULL)::INT", 12, "input_item_volume_ml", "total_24h",
+      "coalesce(sum(ml), 0)")],
+)
+
+OUTPUT_FEATURES_SQL = _block_sql(
+    _labelled_events_sql("outputevents", STAY_KEYS, "charttime",
+                         f"x.itemid, x.value, {_ml('x.value', 'x.valueuom')} AS ml", "outputevents"),
+    [("output_event_count_24h", "count(*)"), ("output_unique_item_count_24h", "count(DISTINCT itemid)"),
+     ("output_total_volume_ml_24h", "coalesce(sum(ml), 0)"),
+     ("output_urine_volume_ml_24h",
+      "coalesce(sum(value) FILTER (WHERE lower(item_label) LIKE '%urine%' OR lower(item_label) LIKE '%foley%' "
+      "OR lower(item_label) LIKE '%void%' OR lower(item_category) LIKE '%urine%'), 0)")],
+    [(_slug("e.item_label"), "(ml IS NOT NULL)::INT", 12, "output_item_volume_ml", "total_24h",
+      "coalesce(sum(ml), 0)")],
+)
+
+PROCEDURE_FEATURES_SQL = _block_sql(
+    _labelled_events_sql("procedureevents", STAY_KEYS, "starttime", "x.itemid, x.ordercategoryname",
+                         "procedureevents"),
+    [("procedure_event_count_24h", "count(*)"), ("procedure_unique_item_count_24h", "count(DISTINCT itemid)"),
+     ("procedure_unique_category_count_24h", "count(DISTINCT ordercategoryname)")],
+    [(_slug("e.ordercategoryname"), "1", 10, "procedure_category", "count_24h", "count(*)"),
+     (_slug("e.item_label"), "1", 12, "procedure_item", "used_24h", "1")],
+)
+
+
+def _medication_case(expr: str) -> str:
+    from staylens.functions.text import MEDICATION_RULES
+
+    parts = [f"WHEN {' OR '.join(f'contains(lower({expr}), {chr(39)}{k}{chr(39)})' for k in kws)} THEN '{name}'"
+             for name, kws in MEDICATION_RULES]
+    return f"CASE {' '.join(parts)} ELSE 'other' END"
+
+
+PRESCRIPTION_FEATURES_SQL = _block_sql(
+    _labelled_events_sql("prescriptions", ADMISSION_KEYS, "starttime",
+                         f"x.drug, x.route, {_medication_case('x.drug')} AS category", None),
+    [("prescription_order_count_24h", "count(*)"), ("prescription_unique_drug_count_24h", "count(DISTINCT drug)"),
+     ("prescription_unique_route_count_24h", "count(DISTINCT route)"),
+     ("prescription_unique_category_count_24h", "count(DISTINCT category)")],
+    [(_slug("e.category"), "1", 12, "prescription_category", "count_24h", "count(*)"),
+     (_slug("e.route"), "1", 10, "prescription_route", "count_24h", "count(*)"),
+     (_slug("e.drug"), "1", 15, "prescription_drug", "used_24h", "1")],
+)
+
+
+def _radiology_events() -> str:
+    from staylens.plans.items import RADIOLOGY_NOTE_TAGS_SQL
+
+    tags = RADIOLOGY_NOTE_TAGS_SQL.replace("FROM radiology", "FROM radiology x JOIN s ON x.subject_id = s.subject_id "
+                                           "AND x.hadm_id = s.hadm_id WHERE x.charttime >= s.intime AND "
+                                           "x.charttime <= s.intime + INTERVAL 24 HOUR")
+    return tags.replace("SELECT note_id,", "SELECT s.stay_id, x.note_type, note_id,", 1)
+
+
+RADIOLOGY_FEATURES_SQL = _block_sql(
+    _radiology_events(),
+    [("radiology_note_count_24h", "count(*)"),
+     ("radiology_unique_note_type_count_24h", "count(DISTINCT note_type)"),
+     *[(f"radiology_{f}_24h", f"max({f})") for f in NOTE_FLAGS]],
+    [("e.modality", "1", 6, "radiology_modality", "count_24h", "count(*)"),
+     ("e.body_region", "1", 8, "radiology_body_region", "count_24h", "count(*)")],
+)

@@ -256,6 +256,24 @@ def leakage_column_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+LEAKAGE_SAFE_PROJECTION_SQL = """
+WITH n AS (
+  SELECT DISTINCT column_name FROM information_schema.columns
+  WHERE table_name IN ('icustays', 'admissions', 'patients')
+), l AS (SELECT column_name, lower(column_name) AS x, string_split(lower(column_name), '_') AS parts FROM n)
+SELECT column_name,
+  (x IN ('los', 'outtime', 'admittime', 'duration', 'event_observed', 'last_careunit')
+   OR contains(x, 'dischtime') OR contains(x, 'deathtime') OR contains(x, 'dod') OR contains(x, 'expire')
+   OR contains(x, 'discharge') OR ends_with(x, '_last_24h') OR ends_with(x, '_trend_24h')) AS dropped,
+  (x IN ('los', 'outtime', 'dischtime', 'deathtime', 'dod', 'death_time', 'death_date', 'hospital_expire_flag',
+         'event_observed', 'duration', 'last_careunit', 'los_category')
+   OR list_has_any(parts, ['outtime', 'dischtime', 'deathtime', 'dod', 'los'])
+   OR len(list_filter(parts, lambda p: starts_with(p, 'death'))) > 0
+   OR contains(x, 'expire') OR contains(x, 'discharge') OR contains(x, 'last_careunit')) AS rejected
+FROM l
+"""
+
+
 def duplicate_keys(df: DataFrame, key: str = "stay_id") -> DataFrame:
     """Keys that occur in more than one row, with how often (all of them)."""
     return (

@@ -15,6 +15,7 @@ from staylens.functions.labels import (
     CURRENT_LABELS, CURRENT_SCHEME, PAPER_STYLE_LABELS, PAPER_STYLE_SCHEME,
 )
 from staylens.plans.cohort import binning_schemes, read_stays
+from staylens.session import run_folder
 
 # A scheme whose long class holds under this percent or this many stays is sparse.
 SPARSE_PERCENT = 5.0
@@ -142,12 +143,15 @@ def binning_review_of(binned: DataFrame) -> DataFrame:
 
 
 def los_binning_review(spark: SparkSession, root: str) -> DataFrame:
-    """Compare the two schemes' long-stay support and state which to use."""
-    return binning_review_of(binning_schemes(read_stays(spark, root)))
+    """Compare the two schemes' long-stay support and state which to use.
+
+    The class distribution and diagnostics tables are written beside it.
+    """
+    return los_binning_report(spark, root, run_folder(spark, "los-binning-review"))
 
 
 def los_binning_report(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """The review with its class distribution and diagnostics written beside it."""
+    """The review with its class distribution and diagnostics written to ``out_dir``."""
     binned = binning_schemes(read_stays(spark, root))
     distribution = class_distribution_of(binned)
     distribution.coalesce(1).write.mode("errorifexists").option("header", True).csv(

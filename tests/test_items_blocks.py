@@ -100,3 +100,17 @@ def test_long_block_has_every_stay_and_feature(spark, small_dir):
     feats = df.select("feature").distinct().count()
     assert df.count() == stays * feats
     assert df.where(F.col("value").isNull()).count() == 0
+
+
+BLOCK_CASES = [
+    (blocks.input_features, blocks.INPUT_FEATURES_SQL),
+    (blocks.output_features, blocks.OUTPUT_FEATURES_SQL),
+    (blocks.procedure_features, blocks.PROCEDURE_FEATURES_SQL),
+    (blocks.prescription_features, blocks.PRESCRIPTION_FEATURES_SQL),
+    (blocks.radiology_features, blocks.RADIOLOGY_FEATURES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", BLOCK_CASES, ids=[c[0].__name__ for c in BLOCK_CASES])
+def test_blocks_match_sql(spark, mid_dir, job, sql):
+    assert_same_rows(job(spark, mid_dir), duckdb_frame(mid_dir, sql))
