@@ -177,6 +177,30 @@ class BoostingParams:
         return max(1, math.ceil(math.log2(self.max_leaf_nodes)))
 
 
+# Memory a concurrent tree-ensemble fit may need on the JVM heap (split
+# statistics are batched to at most 256 MB per fit by default, plus headroom).
+TREE_FIT_MB = 768
+
+
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def concurrent_fits(spark: SparkSession, wanted: int) -> int:
+    """How many tree fits to run at once, at most ``wanted``, given the driver heap.
+
+    In local mode the driver heap is also the executor heap; on a cluster the
+    fits' statistics live on the executors but the driver still holds the
+    growing models, so the same bound is a safe default.
+    """
+    heap = _memory_mb(spark.sparkContext.getConf().get("spark.driver.memory", "1g"))
+    return max(1, min(wanted, heap // TREE_FIT_MB))
+
+
 def validation_rows(key_col: str, fraction: float, seed: int) -> Column:
     """A seeded, partition-independent draw of about ``fraction`` of rows by key."""
     h = F.abs(F.xxhash64(F.lit(seed), F.col(key_col))) % F.lit(1_000_000)
@@ -206,7 +230,7 @@ def fit_boosting(
         return gbt.fit(binary)
 
     try:
-        with ThreadPoolExecutor(max_workers=threads) as pool:
+        with ThreadPoolExecutor(max_workers=concurrent_fits(train.sparkSession, threads)) as pool:
             models = list(pool.map(fit_one, CLASSES))
     finally:
         frame.unpersist()

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from staylens.evaluation import metrics as EV
 from staylens.functions.leakage import assert_no_leakage
 from staylens.models.estimators import (
-    BoostingParams, MajorityModel, balanced_weights, fit_boosting, fit_logistic, fit_random_forest,
+    BoostingParams, MajorityModel, balanced_weights, concurrent_fits, fit_boosting, fit_logistic,
+    fit_random_forest,
     load_bundle, save_bundle,
 )
 from staylens.models.preprocess import fit_preprocessor
@@ -80,7 +81,7 @@ def fit_models(train: DataFrame, config: TrainingConfig, weights: DataFrame) ->
                                                    config.seed),
         SELECTED: lambda: fit_boosting(train, weights, config.boosting),
     }
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=concurrent_fits(train.sparkSession, len(jobs))) as pool:
         futures = {name: pool.submit(job) for name, job in jobs.items()}
         return {name: f.result() for name, f in futures.items()}
 
