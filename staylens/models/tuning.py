@@ -79,15 +79,18 @@ def _evaluate(rows: DataFrame, numeric, categorical, weights, setting: dict, fol
 
 def random_search(
     spark: SparkSession, train: DataFrame, numeric: list[str], categorical: list[str], out_dir: str,
-    n_iter: int = 20, folds: int = 3, seed: int = 42, parallel: int = 4,
+    n_iter: int = 20, folds: int = 3, seed: int = 42, parallel: int = 4, settings: list[dict] | None = None,
 ) -> DataFrame:
-    """Search boosting settings on the training rows; write results and the refit best model."""
+    """Search boosting settings on the training rows; write results and the refit best model.
+
+    ``settings`` replaces the seeded draw from the grid with explicit candidates.
+    """
     weights = balanced_weights(train)
     folded = stratified_group_folds(train, LABEL, "subject_id", folds, seed)
     folded.write.parquet(f"{out_dir}/folds")
     rows = spark.read.parquet(f"{out_dir}/folds")
     k = rows.agg(F.max("fold")).first()[0] + 1
-    settings = sample_settings(n_iter, seed)
+    settings = settings or sample_settings(n_iter, seed)
     tasks = [(i, f) for i in range(len(settings)) for f in range(k)]
     # Each evaluation fits three one-vs-rest models; bound the total by memory.
     workers = max(1, concurrent_fits(spark, parallel * 3) // 3)
