@@ -1,6 +1,6 @@
 """Near duplicates by the Jaccard similarity of word n-grams, joined through prefix trees.
 
-All n-grams have one global order, rare ones first. Two sets that are similar enough
+All n-grams have one global order, those with rare words first. Two sets that are similar enough
 share one of the first n-grams in that order, so sets meet in blocks named after the
 smallest set that has such an n-gram. In a block the sets are stored in a trie; each is
 compared with all others at once by walking the trie, which adds up the overlap of
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.common import LOWER, gram_hashes, keep_rows, mix, range_hashes, text_slices, whole_text, word_bounds, written
 from staylens.llm.components import connected_components
+from staylens.llm.repeats import window_least
 
 LEVEL_CELLS = 1 << 20
 FILTER_BITS = 27
@@ -26,28 +27,21 @@ FILTER_BITS = 27
 CHUNK = 2000
 
 
-def text_grams(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
-    """Hashes of the n-grams of each text in lower case; of a shorter text, its whole sequence."""
-    data = LOWER[data]
-    starts, ends, first = word_bounds(data, offsets)
-    words = range_hashes(data, starts, ends)
-    grams = gram_hashes(words, size)
-    return [grams[a : b - size + 1] if b - a >= size else gram_hashes(words[a:b], b - a) if b > a else grams[:0] for a, b in zip(first[:-1], first[1:])]
-
+def word_levels(docs: DataFrame) -> np.ndarray:
+    """How common words are, as the binary magnitude of their hash cell's count; 0 for rare ones.
 
-def gram_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """How common n-grams are, as the binary magnitude of their hash cell's count; 0 for most.
-
-    Only the global order depends on it, never the result: tasks may report common cells alone.
+    Only the global order of n-grams depends on it, never the result: a task may report
+    the words alone that it has met a few times.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(LEVEL_CELLS, np.int64)
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                grams = np.concatenate(text_grams(data, offsets, size))
-                counts += np.bincount((grams & np.uint64(LEVEL_CELLS - 1)).astype(np.int64), minlength=LEVEL_CELLS)
-        cells = np.flatnonzero(counts >= max(16, 8 * counts.mean()))
+                data = LOWER[data]
+                starts, ends, _ = word_bounds(data, offsets)
+                counts += np.bincount(_cells(range_hashes(data, starts, ends)), minlength=LEVEL_CELLS)
+        cells = np.flatnonzero(counts >= 4)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
     found = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
@@ -56,12 +50,27 @@ def gram_levels(docs: DataFrame, size: int) -> np.ndarray:
     return levels
 
 
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(LEVEL_CELLS - 1)).astype(np.int64)
+
+
 def ordered_sets(data: np.ndarray, offsets: np.ndarray, size: int, levels: np.ndarray) -> list[np.ndarray]:
-    """The set of n-grams of each text as sorted numbers: rare ones are small."""
-    grams = text_grams(data, offsets, size)
-    joined = np.concatenate(grams)
-    joined = (levels[(joined & np.uint64(LEVEL_CELLS - 1)).astype(np.int64)] << np.uint64(57) | mix(joined) >> np.uint64(7)).view(np.int64)
-    return [np.unique(g) for g in np.split(joined, np.cumsum([len(g) for g in grams])[:-1])]
+    """The set of n-grams of each text in lower case, as sorted numbers: those with a rare word are small.
+
+    A text with fewer words has its whole sequence as one n-gram.
+    """
+    data = LOWER[data]
+    starts, ends, first = word_bounds(data, offsets)
+    words = range_hashes(data, starts, ends)
+    common = levels[_cells(words)]
+
+    def number(words: np.ndarray, common: np.ndarray, size: int) -> np.ndarray:
+        if len(words) < size:
+            return np.zeros(0, np.int64)
+        return (window_least(common, size) << np.uint64(57) | gram_hashes(words, size) >> np.uint64(7)).view(np.int64)
+
+    grams = number(words, common, size)
+    return [np.unique(grams[a : b - size + 1]) if b - a >= size else number(words[a:b], common[a:b], max(1, b - a)) for a, b in zip(first[:-1], first[1:])]
 
 
 def set_hash(grams: np.ndarray) -> int:
@@ -179,7 +188,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, chunk: int
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    levels = spark.sparkContext.broadcast(gram_levels(docs, size))
+    levels = spark.sparkContext.broadcast(word_levels(docs))
     prefix = lambda grams: grams[: len(grams) - -(-percent * len(grams) // 100) + 1]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
