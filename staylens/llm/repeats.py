@@ -149,6 +149,8 @@ def covered_units(docs: DataFrame, windows: Windows, search: Callable[[list[byte
         return pa.table([*rows.columns, covers], names=["key", "piece_hash", "covers"])
 
     verdicts = written(distinct.groupBy("shard", "one", "other").applyInArrow(judge, "key long, piece_hash long, covers array<int>"), "repeats")
+    # Each pair of chunks tells of a region on its own.
+    verdicts = verdicts.groupBy("key", "piece_hash").agg(F.flatten(F.collect_set("covers")).alias("covers"))
     places = regions.select("doc_id", "text_hash", "at", "key", F.xxhash64("piece").alias("piece_hash"))
     return places.join(verdicts, ["key", "piece_hash"]).groupBy("doc_id", "text_hash").agg(
         F.flatten(F.collect_list(F.transform("covers", lambda x: x + F.col("at")))).alias("covers"))
