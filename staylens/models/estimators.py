@@ -141,15 +141,22 @@ def fit_logistic(train: DataFrame, weights: DataFrame, max_iter: int = 1000, c:
     return VectorModel(lr.fit(frame))
 
 
+# Training rows in one partition of the forest's input.
+ROWS_PER_PARTITION = 50_000
+
+
 def fit_random_forest(
     train: DataFrame, weights: DataFrame, trees: int = 300, min_leaf: int = 5, seed: int = 42,
-    max_depth: int = 30,
+    max_depth: int = 30, key_col: str = "stay_id",
 ) -> VectorModel:
     """Random forest with bootstrap samples, square-root feature sampling and class weights.
 
-    Trees grow until leaves hold ``min_leaf`` rows; MLlib caps depth at 30.
+    Trees grow until leaves hold ``min_leaf`` rows; MLlib caps depth at 30. MLlib
+    draws its bootstrap samples per partition and row position, so the rows are
+    first dealt and sorted by ``key_col``: the same rows give the same forest.
     """
-    frame = _train_frame(train, weights)
+    parts = max(1, math.ceil(train.count() / ROWS_PER_PARTITION))
+    frame = _train_frame(train, weights, [key_col]).repartition(parts, key_col).sortWithinPartitions(key_col)
     rf = RandomForestClassifier(
         featuresCol="vec", labelCol="label", weightCol=WEIGHT, numTrees=trees, maxDepth=max_depth,
         minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt", bootstrap=True, seed=seed,
@@ -169,6 +176,7 @@ class BoostingParams:
     l2_regularization: float = 0.05
     max_bins: int = 255
     validation_fraction: float = 0.1
+    tolerance: float = 1e-7
     seed: int = 42
     extra: dict = field(default_factory=dict)
 
@@ -225,6 +233,7 @@ def fit_boosting(
             featuresCol="vec", labelCol="y", weightCol=WEIGHT, stepSize=p.learning_rate,
             maxIter=p.max_iter, maxDepth=p.max_depth, minInstancesPerNode=p.min_samples_leaf,
             maxBins=p.max_bins, seed=p.seed, lossType="logistic", checkpointInterval=10,
+            validationTol=p.tolerance,
             **({"validationIndicatorCol": "is_val"} if p.validation_fraction > 0 else {}),
         )
         return gbt.fit(binary)

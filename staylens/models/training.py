@@ -132,7 +132,7 @@ def training_run(
     empty = [s for s in ("train", "val", "test") if not sizes.get(s)]
     if empty:
         raise SplitError(f"empty splits: {empty}")
-    _csv(manifest.coalesce(1), f"{out_dir}/split_manifest_csv")
+    _csv(manifest, f"{out_dir}/split_manifest_csv")
 
     data = frame.select(*KEYS, LABEL, *features).join(manifest.select("stay_id", "split"), on="stay_id")
     train_rows = data.where(F.col("split") == "train")
@@ -147,7 +147,7 @@ def training_run(
         f"{out_dir}/predictions")
     preds = spark.read.parquet(f"{out_dir}/predictions")
     comparison = write_reports(preds, out_dir)
-    _csv(preds.where((F.col("model") == SELECTED) & (F.col("split") == "test")).drop("model").coalesce(1),
+    _csv(preds.where((F.col("model") == SELECTED) & (F.col("split") == "test")).drop("model"),
          f"{out_dir}/{SELECTED}_test_predictions")
     for name, model in models.items():
         save_bundle(spark, f"{out_dir}/models/{name}", model, pre, features, numeric, categorical)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from staylens.functions.calendar import admit_calendar, admit_delay
 from staylens.functions.labels import los_category, paper_style_category, usable_los
 from staylens.functions.leakage import DROP_RULES, GUARD_RULES, assert_no_leakage
-from staylens.sources.raw import read_table
+from staylens.sources.raw import read_table, table_columns
 
 KEYS = ["subject_id", "hadm_id", "stay_id"]
 
@@ -246,7 +246,7 @@ def leakage_column_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every column name of the stay, admission and patient tables under both rule sets."""
     names = []
     for table in ("icustays", "admissions", "patients"):
-        names += read_table(spark, root, table).columns
+        names += table_columns(spark, root, table)
     distinct = sorted(set(names))
     df = spark.createDataFrame([(n,) for n in distinct], "column_name string")
     return df.select(

@@ -114,6 +114,18 @@ def read_table(
     raise MissingTableError(f"no parquet, csv or csv.gz file for table {name!r} in {root}")
 
 
+def table_columns(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The columns that table ``name`` really has in folder ``root``, declared or not."""
+    for suffix in ("parquet", "csv", "csv.gz"):
+        path = f"{root.rstrip('/')}/{name}.{suffix}"
+        try:
+            return (spark.read.parquet(path) if suffix == "parquet" else _read_csv(spark, path)).columns
+        except AnalysisException as error:
+            if not _is_missing_path(error):
+                raise
+    raise MissingTableError(f"no parquet, csv or csv.gz file for table {name!r} in {root}")
+
+
 def read_optional(
     spark: SparkSession, root: str, name: str, columns: list[str] | None = None
 ) -> DataFrame | None:

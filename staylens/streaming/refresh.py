@@ -60,7 +60,7 @@ class FrameStore:
 
     def _record(self, seq: int, batch_id: str, snapshot: str, manifest: str) -> None:
         entry = self.spark.createDataFrame([(seq, batch_id, snapshot, manifest)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.folder}/ledger/{seq:08d}")
+        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.folder}/ledger/{seq:08d}-{uuid.uuid4().hex[:8]}")
 
     def refresh(self, batch_id: str, root: str, stay_ids: DataFrame | None = None) -> bool:
         """Build (first call) or refresh the frame from ``root``; False if already applied.
@@ -80,7 +80,8 @@ class FrameStore:
         vocabulary = self.vocabulary()
         built = build_modeling_frame(self.spark, root, work, vocabulary=vocabulary, stay_ids=stay_ids)
         current = self.table()
-        changed = built.frame.select("stay_id")
+        # A stay that has lost its label is rebuilt to no row, and its old one goes too.
+        changed = (built.frame if stay_ids is None else stay_ids).select("stay_id")
         kept = current.join(changed, on="stay_id", how="left_anti").select(*current.columns)
         merged = kept.unionByName(built.frame.select(*current.columns))
         snapshot = f"{work}/merged"

@@ -79,5 +79,5 @@ class StaySummaryStore:
         snapshot = f"{self.folder}/snapshots/{seq:08d}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(snapshot)
         entry = self.spark.createDataFrame([(seq, batch_id, snapshot)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.ledger_dir}/{seq:08d}")
+        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.ledger_dir}/{seq:08d}-{uuid.uuid4().hex[:8]}")
         return True
