@@ -42,15 +42,12 @@ def parse_factors(matches: np.ndarray, first: np.ndarray, last: np.ndarray, leas
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (first[:0],) * 3
 
 
-def search_factors(pieces: list[bytes], copies: list[int], chunks: list[int], windows: Windows) -> list[np.ndarray]:
-    """Covered runs of each region: its long factors, or the whole region where it has copies."""
+def search_factors(pieces: list[bytes], chunks: list[int], windows: Windows) -> list[np.ndarray]:
+    """Covered runs of each region: its long factors."""
     data, offsets = np.frombuffer(b"".join(pieces), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
     starts, ends, first = word_bounds(data, offsets)
     _, words = np.unique(range_hashes(data, starts, ends), return_inverse=True)
     matches = longest_matches(SuffixArray(words.astype(np.int64) + 1, np.diff(first)))
-    # A region with copies elsewhere matches them from end to end.
-    for i in np.flatnonzero(np.array(copies) > 1):
-        matches[first[i] : first[i + 1]] = np.arange(first[i + 1] - first[i], 0, -1)
     text, low, high = parse_factors(matches, first[:-1], first[1:], windows.size)
     by = np.argsort(text, kind="stable")
     runs = np.column_stack([low, high])[by] - first[text[by]][:, None]

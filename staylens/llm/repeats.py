@@ -4,9 +4,10 @@ A window is a fixed number of neighbouring units (words or bytes) of one text. E
 window is filed under the smallest hash of the short grams in it, so equal windows are
 filed alike, and neighbours mostly share a gram: a text becomes a few regions, each the
 stretch covered by the windows of one gram. Only regions whose key occurs again can hold
-a repeat. Equal regions are counted as one before anything is shuffled to a shard, and a
-key with very many different regions is dealt over several chunks, each pair of which
-meets once. What the shards find is brought back to the texts by the regions' hashes.
+a repeat. Equal regions are told by their hashes and covered whole; the text of a region
+goes to a shard only where its key has different ones. A key with very many different
+regions is dealt over several chunks, each pair of which meets once. What the shards find
+is brought back to the texts by the regions' hashes.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def window_least(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def find_regions(data: np.ndarray, offsets: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
-    """Row, first unit, byte range and key of every region of the texts."""
+    """Row, first unit, number of units, byte range and key of every region of the texts."""
     none = np.zeros(0, np.int64)
     if windows.unit == "words":
         starts, ends, first = word_bounds(data, offsets)
@@ -60,7 +61,7 @@ def find_regions(data: np.ndarray, offsets: np.ndarray, windows: Windows) -> tup
         grams = range_hashes(data, at, at + windows.gram)
     rows = np.flatnonzero(np.diff(first) >= windows.size)
     if not len(rows):
-        return none, none, none, none, none
+        return (none,) * 6
     places = np.arange(len(grams), dtype=np.uint64) & np.uint64((1 << PLACE_BITS) - 1)
     keys = window_least(grams >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | places, windows.size - windows.gram + 1)
     low, high = first[rows], first[rows + 1] - windows.size + 1
@@ -79,80 +80,96 @@ def find_regions(data: np.ndarray, offsets: np.ndarray, windows: Windows) -> tup
     heads = np.repeat(heads, parts) + step * LONGEST_RUN
     last = np.minimum(heads + LONGEST_RUN, tails) + windows.size - 2
     begin, end = (starts[heads], ends[last]) if windows.unit == "words" else (heads, last + 1)
-    return rows[of], heads - low[of], begin, end, (keys[heads] >> np.uint64(PLACE_BITS)).astype(np.int64)
+    return rows[of], heads - low[of], last + 1 - heads, begin, end, (keys[heads] >> np.uint64(PLACE_BITS)).astype(np.int64)
 
 
-def _repeated_keys(docs: DataFrame, windows: Windows) -> tuple[np.ndarray, dict[int, int], int]:
-    """Filter of the keys that occur again, chunks of the very frequent ones, and number of regions to expect."""
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits that are set for every key of the table, and for few others."""
+    place = F.shiftright("key", KEY_BITS - FILTER_BITS) + 1
+    rows = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for part, data in rows.toLocalIterator():
+        bits[(part - 1) * 4096 : part * 4096] = np.frombuffer(data, np.uint8)
+    return bits
+
+
+def _in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys >> KEY_BITS - FILTER_BITS
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _repeated_keys(docs: DataFrame, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """Filters of the keys that occur again, and of those whose regions differ."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                keys, n = np.unique(find_regions(data, offsets, windows)[4], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+                _, _, _, begin, end, keys = find_regions(data, offsets, windows)
+                if len(keys):
+                    by = np.argsort(keys)
+                    keys, hashes = keys[by], range_hashes(data, begin, end).view(np.int64)[by]
+                    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+                    columns = keys[heads], np.diff(heads, append=len(keys)), np.minimum.reduceat(hashes, heads), np.maximum.reduceat(hashes, heads)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "n", "least", "most"])
 
-    found = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
-    found = written(found, "repeated-keys")
-    place = F.shiftright("key", KEY_BITS - FILTER_BITS) + 1
-    rows = found.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for part, data in rows.toLocalIterator():
-        bits[(part - 1) * 4096 : part * 4096] = np.frombuffer(data, np.uint8)
-    frequent = {r["key"]: -(-r["n"] // windows.shard) for r in found.where(F.col("n") > windows.shard).toLocalIterator()}
-    return bits, frequent, found.agg(F.sum("n")).first()[0] or 0
+    found = docs.select("text").mapInArrow(count, "key long, n long, least long, most long").groupBy("key")
+    found = found.agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")).where("n > 1")
+    found = written(found.select("key", (F.col("least") < F.col("most")).alias("differ")), "repeated-keys")
+    return _key_filter(found), _key_filter(found.where("differ"))
 
 
-def covered_units(docs: DataFrame, windows: Windows, search: Callable[[list[bytes], list[int], list[int], Windows], list[np.ndarray]]) -> DataFrame:
+def covered_units(docs: DataFrame, windows: Windows, search: Callable[[list[bytes], list[int], Windows], list[np.ndarray]]) -> DataFrame:
     """doc_id, text_hash and covers of every text of (doc_id, text) that holds a repeated window.
 
     covers lists pairs (from, to) of units covered by repeated windows, in no order.
-    search(pieces, copies, chunks, windows) gets the different regions of one shard, how
-    often each occurs, and the chunk of each; it returns for each region the (from, to)
+    A region with copies is covered whole; only regions that differ from others of their
+    key are shuffled with their text. search(pieces, chunks, windows) gets the different
+    regions of one shard and the chunk of each; it returns for each region the (from, to)
     pairs, counted from its own first unit. Rows with equal doc_id and text share one
     result.
     """
     docs = docs.select("doc_id", whole_text().alias("text"))
-    bits, frequent, total = _repeated_keys(docs, windows)
-    shared = docs.sparkSession.sparkContext.broadcast((bits, frequent))
+    shared = docs.sparkSession.sparkContext.broadcast(_repeated_keys(docs, windows))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, frequent = shared.value
+        repeated, differ = shared.value
         for batch in batches:
             ids = batch.select(["doc_id", "text_hash"])
             for low, high, data, offsets in text_slices(batch["text"]):
-                row, at, begin, end, key = find_regions(data, offsets, windows)
-                place = key >> KEY_BITS - FILTER_BITS
-                again = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                found = find_regions(data, offsets, windows)
+                row, at, units, begin, end, key = (c[_in_filter(repeated, found[5])] for c in found)
                 text = data.tobytes()
-                pieces = pa.array([text[a:b] for a, b in zip(begin[again].tolist(), end[again].tolist())], pa.binary())
-                chunks = pa.array([frequent.get(k, 1) for k in key[again].tolist()], pa.int32())
-                owner = ids.slice(low, high - low).take(pa.array(row[again]))
-                yield pa.RecordBatch.from_arrays([*owner.columns, pa.array(at[again]), pa.array(key[again]), chunks, pieces],
-                                                 ["doc_id", "text_hash", "at", "key", "chunks", "piece"])
-
-    regions = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        emit, f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long, at long, key long, chunks int, piece binary")
-    shards = max(1, total // windows.shard)
-    distinct = regions.groupBy("key", "chunks", "piece").agg(F.count("*").cast("int").alias("copies"))
-    chunk = F.pmod(F.xxhash64("piece"), F.col("chunks")).cast("int")
-    distinct = distinct.withColumn("chunk", chunk).withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
+                pieces = [text[a:b] if d else None for a, b, d in zip(begin.tolist(), end.tolist(), _in_filter(differ, key).tolist())]
+                hashes = range_hashes(data, begin, end).view(np.int64)
+                owner = ids.slice(low, high - low).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([*owner.columns, pa.array(at), pa.array(units, pa.int32()), pa.array(key), pa.array(hashes), pa.array(pieces, pa.binary())],
+                                                 ["doc_id", "text_hash", "at", "units", "key", "piece_hash", "piece"])
+
+    regions = written(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        emit, f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long, at long, units int, key long, piece_hash long, piece binary"), "regions")
+    distinct = written(regions.groupBy("key", "piece_hash", "units", "piece").agg(F.count("*").alias("copies")), "distinct-regions")
+    unlike = distinct.where("piece IS NOT NULL")
+    shards = max(1, unlike.count() // windows.shard)
+    frequent = unlike.groupBy("key").agg(F.ceil(F.count("*") / windows.shard).cast("int").alias("chunks")).where("chunks > 1")
+    dealt = unlike.join(frequent, "key", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    dealt = dealt.withColumn("chunk", F.pmod("piece_hash", F.col("chunks")).cast("int")).withColumn(
+        "meets", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
         F.when(F.col("chunks") == 1, F.pmod("key", F.lit(shards))).otherwise(F.col("key")).alias("shard"),
-        F.least("chunk", "meets").alias("one"), F.greatest("chunk", "meets").alias("other"), "key", "chunk", "copies", "piece",
-        F.xxhash64("piece").alias("piece_hash"),
+        F.least("chunk", "meets").alias("one"), F.greatest("chunk", "meets").alias("other"), "key", "chunk", "copies", "piece", "piece_hash",
     )
 
     def judge(table: pa.Table) -> pa.Table:
-        found = search(table["piece"].to_pylist(), table["copies"].to_pylist(), table["chunk"].to_pylist(), windows)
-        keep = [i for i, covers in enumerate(found) if len(covers)]
+        found = search(table["piece"].to_pylist(), table["chunk"].to_pylist(), windows)
+        keep = [i for i, (covers, copies) in enumerate(zip(found, table["copies"].to_pylist())) if len(covers) and copies == 1]
         covers = pa.array([found[i].ravel().tolist() for i in keep], pa.list_(pa.int32()))
         rows = table.select(["key", "piece_hash"]).take(pa.array(keep, pa.int64()))
         return pa.table([*rows.columns, covers], names=["key", "piece_hash", "covers"])
 
-    verdicts = written(distinct.groupBy("shard", "one", "other").applyInArrow(judge, "key long, piece_hash long, covers array<int>"), "repeats")
+    verdicts = written(dealt.groupBy("shard", "one", "other").applyInArrow(judge, "key long, piece_hash long, covers array<int>"), "repeats")
     # Each pair of chunks tells of a region on its own.
     verdicts = verdicts.groupBy("key", "piece_hash").agg(F.flatten(F.collect_set("covers")).alias("covers"))
-    places = regions.select("doc_id", "text_hash", "at", "key", F.xxhash64("piece").alias("piece_hash"))
-    return places.join(verdicts, ["key", "piece_hash"]).groupBy("doc_id", "text_hash").agg(
+    verdicts = verdicts.union(distinct.where("copies > 1").select("key", "piece_hash", F.array(F.lit(0), F.col("units")).alias("covers")))
+    return regions.drop("piece", "units").join(verdicts, ["key", "piece_hash"]).groupBy("doc_id", "text_hash").agg(
         F.flatten(F.collect_list(F.transform("covers", lambda x: x + F.col("at")))).alias("covers"))
 
 

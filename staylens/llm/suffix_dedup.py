@@ -58,8 +58,8 @@ class _Shard:
             other.repeated[other.first[low[hit]]] = True
 
 
-def search_suffixes(pieces: list[bytes], copies: list[int], chunks: list[int], windows: Windows) -> list[np.ndarray]:
-    """Covered runs of each region: of windows met again in the shard, or all where the region has copies."""
+def search_suffixes(pieces: list[bytes], chunks: list[int], windows: Windows) -> list[np.ndarray]:
+    """Covered runs of each region: those of windows met again in the shard."""
     found: list[np.ndarray] = [np.zeros((0, 2), np.int64)] * len(pieces)
     groups = [[i for i, c in enumerate(chunks) if c == chunk] for chunk in sorted(set(chunks))]
     shards = [_Shard([pieces[i] for i in group], windows.size) for group in groups]
@@ -71,8 +71,7 @@ def search_suffixes(pieces: list[bytes], copies: list[int], chunks: list[int], w
     for group, shard in zip(groups, shards):
         at = 0
         for i in group:
-            first = np.arange(len(pieces[i]) - windows.size + 1) if copies[i] > 1 else np.flatnonzero(shard.repeated[at : at + len(pieces[i])])
-            found[i] = window_runs(first, windows.size)
+            found[i] = window_runs(np.flatnonzero(shard.repeated[at : at + len(pieces[i])]), windows.size)
             at += len(pieces[i])
     return found
 
