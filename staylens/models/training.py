@@ -104,6 +104,13 @@ def _csv(df: DataFrame, path: str, partition: list[str] | None = None) -> None:
     writer.csv(path)
 
 
+def write_comparison(preds: DataFrame, out_dir: str) -> DataFrame:
+    """Write the comparison of all models (a few rows) as one CSV file below ``out_dir``; return it."""
+    comparison = EV.model_comparison(preds)
+    _csv(comparison.coalesce(1), f"{out_dir}/reports/model_comparison")
+    return comparison
+
+
 def write_reports(preds: DataFrame, out_dir: str) -> DataFrame:
     """Write per-model and per-split reports and the comparison; return the comparison."""
     confusion = EV.confusion_matrix(preds)
@@ -111,9 +118,7 @@ def write_reports(preds: DataFrame, out_dir: str) -> DataFrame:
     _csv(EV.per_class_metrics(confusion), f"{out_dir}/reports/per_class_metrics", ["model", "split"])
     summary = EV.summary_metrics(confusion).join(EV.roc_auc_ovr(preds), on=["model", "split"], how="left")
     summary.write.mode("errorifexists").partitionBy("model", "split").json(f"{out_dir}/reports/metrics")
-    comparison = EV.model_comparison(preds)
-    _csv(comparison.coalesce(1), f"{out_dir}/reports/model_comparison")
-    return comparison
+    return write_comparison(preds, out_dir)
 
 
 def training_run(

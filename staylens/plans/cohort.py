@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from staylens.functions.calendar import admit_calendar, admit_delay
 from staylens.functions.labels import los_category, paper_style_category, usable_los
 from staylens.functions.leakage import DROP_RULES, GUARD_RULES, assert_no_leakage
+from staylens.session import run_folder
 from staylens.sources.raw import read_table, table_columns
 
 KEYS = ["subject_id", "hadm_id", "stay_id"]
@@ -130,8 +131,17 @@ WHERE subject_id IS NOT NULL AND stay_id IS NOT NULL AND los IS NOT NULL
 
 
 def drop_unlabelled(spark: SparkSession, root: str) -> DataFrame:
-    """Stays kept and dropped for lack of a usable LOS."""
-    return unlabelled_counts(read_stays(spark, root))
+    """Stays kept and dropped for lack of a usable LOS; those with a negative one are written to a quarantine folder."""
+    stays = read_stays(spark, root)
+    quarantine_negative_los(stays)
+    return unlabelled_counts(stays)
+
+
+def quarantine_negative_los(stays: DataFrame, folder: str | None = None) -> str:
+    """Write the stays with a negative LOS to ``folder``, by default a new one in the shared folder; returns it."""
+    folder = folder or run_folder(stays.sparkSession, "quarantined-stays")
+    stays.where((F.col("los") < 0) & ~F.isnan("los")).write.parquet(folder)
+    return folder
 
 
 DROP_UNLABELLED_SQL = """
@@ -214,8 +224,15 @@ FROM d
 
 
 def base_stay_features_job(spark: SparkSession, root: str) -> DataFrame:
-    """The labelled cohort with its 14 admission-time features."""
-    return base_stay_features(*read_base_inputs(spark, root)).frame
+    """The labelled cohort with its 14 admission-time features.
+
+    The counts of dropped stays and the stays with a negative LOS are written to the shared folder.
+    """
+    inputs = read_base_inputs(spark, root)
+    built = base_stay_features(*inputs)
+    built.dropped.write.json(run_folder(spark, "dropped-stays"))
+    quarantine_negative_los(inputs[0])
+    return built.frame
 
 
 BASE_STAY_FEATURES_SQL = """

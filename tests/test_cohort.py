@@ -47,9 +47,9 @@ def test_strict_label_rejects_bad_los(spark):
 def test_leakage_rule_sets_disagree_on_purpose():
     assert not GUARD_RULES.matches("midodrine")
     assert GUARD_RULES.matches("los_hours")
-    assert_no_leakage(["insurance", "lactate_max_24h", "icu_admit_hour"])
+    assert_no_leakage(["race", "urine_volume_ml_24h", "first_careunit"])
     with pytest.raises(LeakageError):
-        assert_no_leakage(["insurance", "duration", "deathtime"])
+        assert_no_leakage(["race", "outtime", "first_careunit"])
 
 
 def test_leakage_python_and_column_rules_agree(spark):
@@ -92,3 +92,10 @@ def test_cohort_reports_drops_and_quarantine(spark, small_dir):
     assert build.frame.count() == counts.labelled
     assert build.frame.columns[:5] == ["subject_id", "hadm_id", "stay_id", "intime", "los_category"]
     assert build.frame.where(F.col("los_category").isNull()).count() == 0
+
+
+def test_negative_stays_are_set_aside(spark, tmp_path):
+    """Made-up lengths of stay; only the negative one is quarantined."""
+    stays = spark.createDataFrame([(31, 2.5), (32, -0.4), (33, None), (34, float("nan"))], "stay_id long, los double")
+    folder = cohort.quarantine_negative_los(stays, str(tmp_path / "negative"))
+    assert [r.stay_id for r in spark.read.parquet(folder).collect()] == [32]

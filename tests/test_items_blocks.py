@@ -46,52 +46,35 @@ def test_keyword_rules_first_match_and_null(spark):
     assert got == ["ct", "ct", "other", "xray", "other"]
 
 
-def _fixture(spark):
-    """Hand-made stays and one in-window and one out-of-window event per source."""
-    t0 = dt.datetime(2200, 1, 1)
-
-    def h(hours: float) -> dt.datetime:
-        return t0 + dt.timedelta(hours=hours)
-
-    stays = spark.createDataFrame(
-        [(1, 100, 10, t0), (2, 200, 20, h(24))],
-        "subject_id long, hadm_id long, stay_id long, intime timestamp_ntz",
-    )
-    inputs = spark.createDataFrame(
-        [(1, 100, 10, h(1), 111, 100.0, "mL", "04-Fluids"), (1, 100, 10, h(2), 111, 0.5, "L", "04-Fluids"),
-         (1, 100, 10, h(25.02), 111, 999.0, "mL", "04-Fluids"), (1, 100, 10, h(3), 112, 5.0, " mL", None)],
-        "subject_id long, hadm_id long, stay_id long, starttime timestamp_ntz, itemid long, "
-        "amount double, amountuom string, ordercategoryname string",
-    )
-    d_items = spark.createDataFrame([(111, "Normal Saline", "Fluids")], "itemid long, label string, category string")
-    outputs = spark.createDataFrame(
-        [(1, 100, 10, h(2), 222, 250.0, "mL"), (1, 100, 10, h(3), 223, 1.0, "L"),
-         (1, 100, 10, h(26), 222, 999.0, "mL")],
-        "subject_id long, hadm_id long, stay_id long, charttime timestamp_ntz, itemid long, "
-        "value double, valueuom string",
-    )
-    out_dict = spark.createDataFrame(
-        [(222, "Foley Urine", "Output"), (223, "Void", "Output")], "itemid long, label string, category string")
-    return stays, inputs, d_items, outputs, out_dict
-
-
-def test_input_and_output_blocks_on_hand_made_rows(spark):
-    stays, inputs, d_items, outputs, out_dict = _fixture(spark)
-    block = blocks.input_block(inputs, stays, d_items)
-    got = {r.stay_id: r.asDict() for r in blocks.fill_zeros(stays, block).collect()}
-    assert got[10]["input_event_count_24h"] == 3
-    assert got[10]["input_total_volume_ml_24h"] == 600.0
-    assert got[10]["input_unique_category_count_24h"] == 1
-    assert got[10]["input_category_04_fluids_count_24h"] == 2
-    assert got[10]["input_category_unknown_count_24h"] == 1
-    assert got[10]["input_item_volume_ml_normal_saline_total_24h"] == 600.0
-    assert "input_item_volume_ml_112_total_24h" not in got[10]
-    assert all(v == 0 for k, v in got[20].items() if k != "stay_id")
-    out = blocks.output_block(outputs, stays, out_dict)
-    row = {r.stay_id: r.asDict() for r in blocks.fill_zeros(stays, out).collect()}[10]
-    assert row["output_event_count_24h"] == 2
-    assert row["output_total_volume_ml_24h"] == 1250.0
-    assert row["output_urine_volume_ml_24h"] == 251.0
+def test_fluid_balance_of_regular_events(spark):
+    """Made-up stays: a bolus every 6 hours and urine every 5 hours, both going on after the first day."""
+    start = dt.datetime(2185, 3, 4, 17, 20)
+    at = lambda hours: start + dt.timedelta(hours=hours)
+    ids = (731, 8840, 50217)
+    stays = spark.createDataFrame([(*ids, start), (731, 8841, 50218, at(120))],
+                                  "subject_id long, hadm_id long, stay_id long, intime timestamp_ntz")
+    given = [(*ids, at(h), 4001, 125.0, "ml", "Crystalloids") for h in range(0, 31, 6)]
+    given += [(*ids, at(7), 4002, 1.5, "L", "Nutrition"), (*ids, at(8), 4003, 40.0, "mg", None)]
+    inputs = spark.createDataFrame(given, "subject_id long, hadm_id long, stay_id long, starttime timestamp_ntz, itemid long, "
+                                          "amount double, amountuom string, ordercategoryname string")
+    measured = [(*ids, at(h), 4101, 80.0, "ml") for h in range(0, 31, 5)] + [(*ids, at(2), 4102, 0.25, "L")]
+    outputs = spark.createDataFrame(measured, "subject_id long, hadm_id long, stay_id long, charttime timestamp_ntz, itemid long, "
+                                              "value double, valueuom string")
+    names = spark.createDataFrame([(4001, "Ringers Lactate", "Fluids"), (4002, "Tube Feed", "Nutrition"), (4003, "Furosemide", "Drugs"),
+                                   (4101, "Void", "Output"), (4102, "Chest Drain", "Drains")], "itemid long, label string, category string")
+
+    got = {r.stay_id: r.asDict() for r in blocks.fill_zeros(stays, blocks.input_block(inputs, stays, names)).collect()}
+    first = got[50217]
+    assert first["input_event_count_24h"] == 7 and first["input_unique_category_count_24h"] == 2
+    assert first["input_total_volume_ml_24h"] == 5 * 125 + 1500
+    assert first["input_item_volume_ml_ringers_lactate_total_24h"] == 5 * 125
+    assert first["input_category_crystalloids_count_24h"] == 5 and first["input_category_unknown_count_24h"] == 1
+    assert all(v == 0 for k, v in got[50218].items() if k != "stay_id")
+
+    drained = {r.stay_id: r.asDict() for r in blocks.fill_zeros(stays, blocks.output_block(outputs, stays, names)).collect()}[50217]
+    assert drained["output_event_count_24h"] == 6
+    assert drained["output_total_volume_ml_24h"] == 5 * 80 + 250
+    assert drained["output_urine_volume_ml_24h"] == 5 * 80
 
 
 def test_long_block_has_every_stay_and_feature(spark, small_dir):

@@ -27,20 +27,17 @@ def test_matches_sql(spark, mid_dir, job, sql):
     assert_same_rows(job(spark, mid_dir), duckdb_frame(mid_dir, sql))
 
 
-def test_window_edges(spark):
-    t0 = dt.datetime(2200, 1, 1)
-    stays = spark.createDataFrame([(10, t0)], "stay_id long, intime timestamp_ntz")
-    events = spark.createDataFrame(
-        [(10, t0 + dt.timedelta(minutes=30), 1.0), (10, t0 + dt.timedelta(hours=24), 2.0),
-         (10, t0 + dt.timedelta(hours=24, minutes=1), 3.0), (10, None, 4.0),
-         (10, t0 - dt.timedelta(microseconds=1), 5.0), (None, t0, 6.0)],
-        "stay_id long, charttime timestamp_ntz, valuenum double",
-    )
-    kept = sorted(r.valuenum for r in window_join(events, stays, ["stay_id"], "charttime").collect())
-    assert kept == [1.0, 2.0]
-    flagged = window_flags(events, stays, ["stay_id"], "charttime")
-    assert flagged.count() == 5
-    assert flagged.where(~F.col("in_window")).count() == 3
+def test_first_day_holds_both_of_its_edges(spark):
+    """Made-up events, each valued by its minutes since a stay that begins just before a leap day."""
+    intime = dt.datetime(2184, 2, 28, 23, 50)
+    stays = spark.createDataFrame([(7703, intime)], "stay_id long, intime timestamp_ntz")
+    minutes = [-90, -1, 0, 1, 700, 1439, 1440, 1441, 2880]
+    rows = [(7703, intime + dt.timedelta(minutes=m), float(m)) for m in minutes] + [(7703, None, -5.0), (None, intime, -6.0)]
+    events = spark.createDataFrame(rows, "stay_id long, charttime timestamp_ntz, valuenum double")
+    kept = {r.valuenum for r in window_join(events, stays, ["stay_id"], "charttime").collect()}
+    assert kept == {0, 1, 700, 1439, 1440}
+    flags = window_flags(events, stays, ["stay_id"], "charttime")
+    assert {r.valuenum for r in flags.where("NOT in_window").collect()} == {-90, -1, 1441, 2880, -5}
 
 
 def test_admission_window_feeds_every_overlapping_stay(spark):
