@@ -122,24 +122,28 @@ def fit_language_models(sample: DataFrame, shared: np.ndarray) -> list[KneserNey
             for low, high, data, offsets in text_slices(batch["text"]):
                 words, first = _words(data, offsets)
                 before, word = _pairs(words, first)
-                rows = [batch[c].slice(low, high - low).take(pa.array(np.repeat(np.arange(high - low), np.diff(first)))) for c in ("toxic", "doc_id")]
+                text = np.repeat(np.arange(high - low), np.diff(first))
+                toxic = batch["toxic"].slice(low, high - low).take(pa.array(text))
+                # 1 where a text has the word, or the pair, for the first time.
+                new = [np.zeros(len(word), np.int32) for _ in range(2)]
+                for flags, expression in zip(new, (word, mix(before * np.uint64(0x9E3779B97F4A7C15) + word))):
+                    flags[np.unique(mix(expression + text.astype(np.uint64)), return_index=True)[1]] = 1
                 hashes = [pa.array(c.view(np.int64)) for c in (_pairs(before, first)[0], before, word)]
-                yield pa.RecordBatch.from_arrays([*rows, *hashes], ["toxic", "doc_id", "earlier", "before", "word"])
+                yield pa.RecordBatch.from_arrays([toxic, *(pa.array(n) for n in new), *hashes], ["toxic", "new_word", "new_pair", "earlier", "before", "word"])
 
-    found = sample.select("toxic", "doc_id", "text").mapInArrow(triples, "toxic int, doc_id long, earlier long, before long, word long")
-    found = written(found.distinct(), "toxicity-words")
+    found = sample.select("toxic", "text").mapInArrow(triples, "toxic int, new_word int, new_pair int, earlier long, before long, word long")
 
-    def continuations(last: list[str], context: str) -> DataFrame:
+    def continuations(last: list[str], context: str, new: str) -> DataFrame:
         """Per expression: different contexts in each class, and documents of both."""
-        contexts = found.groupBy(*last, "toxic", context).agg(F.lit(1).alias("one")).groupBy(*last).agg(
-            *(F.count_if(F.col("toxic") == c).alias(f"n{c}") for c in (0, 1)))
-        return contexts.join(found.select(*last, "doc_id").distinct().groupBy(*last).agg(F.count("*").alias("docs")), last)
+        contexts = found.groupBy(*last, "toxic", context).agg(F.sum(new).alias("docs"))
+        return written(contexts.groupBy(*last).agg(*(F.count_if(F.col("toxic") == c).alias(f"n{c}") for c in (0, 1)), F.sum("docs").alias("docs")),
+                       "toxicity-counts")
 
     common = F.least("docs", F.col("n0") + F.col("n1")) >= LEAST_SEEN
-    words = continuations(["word"], "before")
+    words = continuations(["word"], "before", "new_word")
     totals = np.array([n or 0 for n in words.agg(F.sum("n0"), F.sum("n1")).first()], float)
     words = words.where(common).toArrow()
-    pairs = continuations(["before", "word"], "earlier")
+    pairs = continuations(["before", "word"], "earlier", "new_pair")
     firsts = pairs.groupBy("before").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.max(common).alias("any")).where("any").toArrow()
     pairs = pairs.where(common).toArrow()
 
