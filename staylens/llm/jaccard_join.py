@@ -2,10 +2,9 @@
 
 All n-grams have one global order, those with rare words first. Two sets that are similar enough
 share one of the first n-grams in that order, so sets meet in blocks named after the
-smallest set that has such an n-gram. In a block the sets are stored in a trie; each is
-compared with all others at once by walking the trie, which adds up the overlap of
-shared beginnings once and leaves a subtree as soon as the lengths that remain cannot
-reach the threshold, or all its sets are linked with this one already.
+smallest set that has such an n-gram. In a block the sets are stored in a trie. All of them
+walk it together: the overlap with a shared beginning is added up once, and a set leaves a
+subtree as soon as the lengths that remain cannot reach the threshold.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ LEVEL_CELLS = 1 << 20
 FILTER_BITS = 27
 #: Sets in a block's chunk. Larger blocks are first linked chunk by chunk.
 CHUNK = 2000
+#: Bytes of the table that tells which sets hold which n-grams; more sets than fit walk the trie in turns.
+TREE_BYTES = 64 << 20
 
 
 def word_levels(docs: DataFrame) -> np.ndarray:
@@ -78,101 +79,75 @@ def set_hash(grams: np.ndarray) -> int:
     return int(mix(mix(grams.view(np.uint64)).sum(dtype=np.uint64) + np.uint64(len(grams))[None]).view(np.int64)[0]) if len(grams) else 0
 
 
-class _Node:
-    __slots__ = ("grams", "children", "ending", "least", "most", "one", "alike")
-
-    def __init__(self, grams: np.ndarray, size: int, one: int):
-        self.grams, self.children, self.ending = grams, {}, []
-        self.least = self.most = size
-        self.one, self.alike = one, True
-
-
 class PrefixTree:
-    """Sets stored by their ordered n-grams, and the groups in which similar ones are linked.
+    """Sets of n-grams as a trie, kept as the sorted list of sets and the beginning each shares with the one before.
 
-    percent: least Jaccard similarity in whole percent.
+    sets: sorted numbers, common n-grams first, so that sets share long beginnings. An
+    n-gram of one set alone can add to no overlap: it counts in ``sizes`` only. A node is a
+    range of neighbours in the list.
     """
 
-    def __init__(self, percent: int, universe: int):
-        self.percent, self.universe = percent, universe
-        self.root, self.parent = _Node(np.zeros(0, np.int64), 0, -1), []
-        self.root.least = 1 << 60
-
-    def group(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = self.parent[self.parent[i]]
-            i = self.parent[i]
-        return i
-
-    def add(self, grams: np.ndarray) -> list[int]:
-        """Link a set with every group that has a similar one, store it, and return the sets it was linked to."""
-        own = len(self.parent)
-        self.parent.append(own)
-        found = self._similar(grams, own)
-        self._store(grams, own)
-        return found
-
-    def _similar(self, grams: np.ndarray, own: int) -> list[int]:
-        has = np.zeros(self.universe + 1, np.int64)
-        has[grams + 1] = 1
-        before = np.cumsum(has)
-        size, found, stack = len(grams), [], [(self.root, 0, 0)]
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
+        keys = [s.astype(">u4").tobytes() for s in sets]
+        self.order = np.array(sorted(range(len(sets)), key=keys.__getitem__))
+        self.sets = [sets[i] for i in self.order]
+        self.sizes, self.lengths = sizes[self.order], np.array([len(sets[i]) for i in self.order])
+        self.shared = np.zeros(len(sets), np.int64)
+        for i in range(1, len(sets)):
+            span = min(self.lengths[i - 1], self.lengths[i])
+            differ = self.sets[i - 1][:span] != self.sets[i][:span]
+            self.shared[i] = differ.argmax() if differ.any() else span
+
+    def similar(self, low: int, high: int, universe: int, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with those of ``low`` to ``high`` in the list that are similar to it.
+
+        One walk serves all of these: they add up the overlap of a shared beginning
+        once, and each leaves a subtree when the lengths that remain cannot reach the threshold.
+        """
+        has = np.zeros((universe, high - low), np.uint8)
+        for i in range(low, high):
+            has[self.sets[i], i - low] = 1
+        sizes = self.sizes[low:high]
+        stack = [(0, len(self.sets), 0, np.arange(high - low), np.zeros(high - low, np.int64))]
         while stack:
-            node, overlap, depth = stack.pop()
-            if node.alike and node.one >= 0 and self.group(node.one) == self.group(own):
-                continue
-            depth += len(node.grams)
-            if len(node.grams):
-                overlap += int(has[node.grams + 1].sum())
-                rest = size - int(before[node.grams[-1] + 1])
-            else:
-                rest = size
+            first, end, depth, active, overlap = stack.pop()
+            common = int(self.shared[first + 1 : end].min()) if end - first > 1 else int(self.lengths[first])
+            for at in range(depth, common, 1024):
+                grams = self.sets[first][at : min(at + 1024, common)]
+                overlap = overlap + has[grams[:, None], active].sum(axis=0, dtype=np.int64)
             # An overlap o of sets with a and b members is enough if 100 o >= percent (a + b - o).
-            if (100 + self.percent) * (overlap + min(rest, node.most - depth)) < self.percent * (size + node.least):
+            most = np.minimum(overlap + int(self.lengths[first:end].max()) - common, sizes[active])
+            near = (100 + percent) * most >= percent * (sizes[active] + int(self.sizes[first:end].min()))
+            active, overlap = active[near], overlap[near]
+            if not len(active):
                 continue
-            for other in node.ending:
-                if (100 + self.percent) * overlap >= self.percent * (size + depth) and self.group(other) != self.group(own):
-                    self.parent[self.group(other)] = self.group(own)
-                    found.append(other)
-            # The likeliest subtree, whose first n-gram this set has, comes last and is walked first.
-            stack += sorted(((c, overlap, depth) for c in node.children.values()), key=lambda x: has[x[0].grams[0] + 1])
-        return found
-
-    def _store(self, grams: np.ndarray, own: int) -> None:
-        node, at, size = self.root, 0, len(grams)
-        while True:
-            node.least, node.most = min(node.least, size), max(node.most, size)
-            node.alike = node.alike and (node.one < 0 or self.group(node.one) == self.group(own))
-            node.one = own if node.one < 0 else node.one
-            if at == size:
-                node.ending.append(own)
-                return
-            child = node.children.get(int(grams[at]))
-            if child is None:
-                node.children[int(grams[at])] = leaf = _Node(grams[at:], size, own)
-                leaf.ending.append(own)
-                return
-            span = min(len(child.grams), size - at)
-            differ = np.flatnonzero(child.grams[:span] != grams[at : at + span])
-            same = int(differ[0]) if len(differ) else span
-            if same < len(child.grams):  # split the edge where the sets part
-                upper = _Node(child.grams[:same], child.least, child.one)
-                upper.most, upper.alike = child.most, child.alike
-                child.grams = child.grams[same:]
-                upper.children[int(child.grams[0])] = child
-                node.children[int(grams[at])] = child = upper
-            node, at = child, at + same
+            while first < end and self.lengths[first] == common:
+                yield first, low + active[(100 + percent) * overlap >= percent * (sizes[active] + self.sizes[first])]
+                first += 1
+            if first < end:
+                cuts = [first, *(np.flatnonzero(self.shared[first + 1 : end] == common) + first + 1).tolist(), end]
+                stack += [(a, b, common, active, overlap) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the same groups as all similar pairs would, one less than members per group."""
-    joined = np.concatenate(sets) if sets else np.zeros(0, np.int64)
-    values, where, counts = np.unique(joined, return_inverse=True, return_counts=True)
-    place = np.empty(len(values), np.int64)
-    place[np.argsort(-counts, kind="stable")] = np.arange(len(values))  # shared n-grams first: sets share long beginnings
-    tree, links = PrefixTree(percent, len(values)), []
-    for i, grams in enumerate(np.split(place[where], np.cumsum([len(s) for s in sets])[:-1])):
-        links += [(i, other) for other in tree.add(np.sort(grams))]
+    if len(sets) < 2:
+        return []
+    sizes = np.array([len(s) for s in sets])
+    _, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.empty(len(counts), np.int64)
+    place[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    universe = int((counts > 1).sum())
+    ranked = [np.sort(s[s < universe]) for s in np.split(place[where], np.cumsum(sizes)[:-1])]
+    tree, group, links = PrefixTree(ranked, sizes), np.arange(len(sets)), []
+    step = max(1, TREE_BYTES // max(universe, 1))
+    for low in range(0, len(sets), step):
+        for one, others in tree.similar(low, min(low + step, len(sets)), universe, percent):
+            groups, which = np.unique(group[others], return_index=True)
+            new = groups != group[one]
+            if new.any():
+                links += [(int(tree.order[one]), int(tree.order[i])) for i in others[which[new]]]
+                group[np.isin(group, groups)] = group[one]
     return links
 
 

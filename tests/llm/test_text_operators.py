@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
@@ -149,3 +150,25 @@ def test_empty_tables(spark, docs):
     assert fingerprints.fingerprint_edits(none).count() == 0
     assert encode_texts(none).count() == 0
     assert mixing.mix_weights(none.withColumn("topic", none.lang).withColumn("tokens", none.doc_id)).count() == 0
+
+
+def test_trie_links_the_groups_that_all_pairs_would(monkeypatch):
+    draw = np.random.default_rng(3)
+    for table_bytes in (200, 64 << 20):
+        monkeypatch.setattr(jaccard_join, "TREE_BYTES", table_bytes)
+        for _ in range(40):
+            bases, sets = draw.integers(0, 60, (3, 30)), []
+            for _ in range(draw.integers(1, 25)):
+                words = bases[draw.integers(3)].copy()
+                changed = draw.integers(0, 6)
+                words[:changed] = draw.integers(0, 1000, changed)
+                sets.append(np.unique(words[: draw.integers(20, 31)]))
+            expected, found = list(range(len(sets))), list(range(len(sets)))
+            for i, j in itertools.combinations(range(len(sets)), 2):
+                both = len(np.intersect1d(sets[i], sets[j]))
+                if 100 * both >= 80 * (len(sets[i]) + len(sets[j]) - both):
+                    expected = [expected[i] if g == expected[j] else g for g in expected]
+            for i, j in jaccard_join.link_sets(sets, 80):
+                assert found[i] != found[j]
+                found = [found[i] if g == found[j] else g for g in found]
+            assert [expected.index(g) for g in expected] == [found.index(g) for g in found]
