@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.llm.common import keep_rows, written
+from staylens.llm.common import written
 from staylens.llm.exact_dedup import DigestIndex, drop_exact_duplicates
 from staylens.llm.jaccard_join import drop_near_duplicates
-from staylens.llm.mixing import described, mix_weights
+from staylens.llm.mixing import draw_documents
 from staylens.llm.sentencepiece import encode_texts
 from staylens.llm.toxicity import drop_toxic
 from staylens.session import run_folder
@@ -34,8 +34,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that large sources, languages and topics weigh less."""
-    drawn = mix_weights(described(docs)).where("selected").select("doc_id").distinct()
-    return keep_rows(docs, drawn)
+    return draw_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

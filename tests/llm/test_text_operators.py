@@ -129,6 +129,24 @@ def test_raking_meets_the_targets():
     assert np.isclose((mixing.probabilities(table, fitted, 0.8) * table).sum(), 80)
 
 
+def test_each_of_many_sources_has_its_own_share(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "concat('s', id) AS source", "'en' AS lang", "'prose' AS topic", "10L AS tokens")
+    got = mixing.mix_weights(docs).agg({"weight": "min", "probability": "max", "source": "count"}).first().asDict()
+    assert np.isclose(got["min(weight)"], 1) and np.isclose(got["max(probability)"], 0.85)
+
+
+@pytest.mark.parametrize("targets", [None, {"lang": {"l0": 3, "l1": 1, "(other)": 0}}])
+def test_raking_a_table_gives_the_weights_of_the_array(spark, targets):
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat('s', id % 7) AS source", "concat('l', id % 3) AS lang", "IF(id % 5 < 2, 'a', 'b') AS topic", "id % 11 AS tokens")
+    here, spread = ({r.doc_id: (r.weight, r.probability) for r in mixing.mix_weights(docs, targets, array_cells=n).collect()} for n in (1000, 0))
+    assert here.keys() == spread.keys() and all(np.allclose(here[i], spread[i], atol=1e-5) for i in here)
+
+
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(400).selectExpr("CAST(NULL AS LONG) AS doc_id", "concat('text ', id) AS text", "'s' AS source", "'en' AS lang")
+    assert 300 < mixing.draw_documents(docs).count() < 380
+
+
 def test_held_out_toxicity(spark):
     """Made-up texts in which toxic ones hold one of three invented words."""
     draw = random.Random(3)
