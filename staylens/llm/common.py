@@ -19,6 +19,8 @@ from staylens.session import run_folder
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 SPACE_CLASS = r"[\x20\x09-\x0D]+"
+#: Column that tells rows apart, whatever their doc_id.
+ROW = "__row"
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = np.ones(1, np.uint64)
@@ -33,13 +35,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def keep_rows(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows of ``docs`` whose doc_id is (``left_semi``) or is not (``left_anti``) in the one column of ``ids``.
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``ROW``, written once so that it never changes."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), name)
 
-    A null doc_id matches a null id. Columns of ``docs`` stay as they are.
-    """
-    listed = ids.toDF("__listed_id")
-    return docs.join(listed, F.col("doc_id").eqNullSafe(F.col("__listed_id")), how)
+
+def keep_rows(rows: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Numbered ``rows`` whose number is (``left_semi``) or is not (``left_anti``) in ``listed``, without the number."""
+    return rows.join(listed.select(ROW), ROW, how).drop(ROW)
 
 
 def whole_text(column: str = "text") -> Column:

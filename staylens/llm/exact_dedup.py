@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.common import SPACE_CLASS, keep_rows, whole_text, written
+from staylens.llm.common import ROW, SPACE_CLASS, keep_rows, numbered, whole_text, written
 from staylens.session import run_folder
 
 
@@ -41,7 +41,7 @@ class DigestIndex:
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def add(self, docs: DataFrame) -> DataFrame:
+    def add(self, docs: DataFrame, key: str | None = None) -> DataFrame:
         """Judge a batch of (doc_id, text) against the index and itself, and append what is new.
 
         Returns one row per distinct doc_id and text: digest, doc_id, keep_id (the
@@ -49,10 +49,12 @@ class DigestIndex:
         A text that the index knows keeps the document named there; of a new text the
         smallest doc_id stays. Rows repeated in full are one document and count in
         group_size. A null doc_id stays only where no other row has its text.
+        key: a column whose smallest value among the rows of a doc_id and text is returned too.
         """
+        first = [F.min(key).alias(key)] if key else []
         digests = written(
-            docs.select(normalised_digest().alias("digest"), F.col("doc_id").cast("long").alias("doc_id"))
-            .groupBy("digest", "doc_id").agg(F.count("*").alias("copies")),
+            docs.select(normalised_digest().alias("digest"), F.col("doc_id").cast("long").alias("doc_id"), *([key] if key else []))
+            .groupBy("digest", "doc_id").agg(F.count("*").alias("copies"), *first),
             "digests",
         )
         groups = written(
@@ -64,7 +66,7 @@ class DigestIndex:
         keepers = written(groups.join(self.rows().hint("merge"), "digest").select("digest", "keep_id", "group_size"), "keepers")
         # Both sides come from storage, so adaptive execution may split a digest that a third of all rows share.
         return digests.join(keepers, "digest").select(
-            "digest", "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+            "digest", "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), *([key] if key else [])
         )
 
 
@@ -76,6 +78,6 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """``docs`` without the documents whose text stays under another doc_id, in this batch or in the index."""
-    gone = index.add(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return keep_rows(docs, gone, "left_anti")
+    """One row of ``docs`` for each text, none where the text stays under a doc_id of an earlier batch."""
+    rows = numbered(docs, "exact-input")
+    return keep_rows(rows, index.add(rows, ROW).where("kept"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.common import LOWER, gram_hashes, keep_rows, mix, range_hashes, text_slices, whole_text, word_bounds, written
+from staylens.llm.common import LOWER, ROW, gram_hashes, keep_rows, mix, numbered, range_hashes, text_slices, whole_text, word_bounds, written
 from staylens.llm.components import connected_components
 from staylens.llm.repeats import window_least
 
@@ -270,7 +270,11 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, of each group of near duplicates."""
-    found = similar_groups(docs, size, percent)
-    gone = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return keep_rows(docs, gone, "left_anti")
+    """``docs`` with one row, that of the smallest doc_id, of each group of near duplicates. Texts without words stay."""
+    rows = numbered(docs, "near-input")
+    found = similar_groups(rows.select(F.col(ROW).alias("doc_id"), "text"), size, percent).where("n_shingles > 0")
+    members = written(found.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW), "near-members")
+    # Null ids come last.
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    stays = written(members.groupBy("component_id").agg(F.count("*").alias("n"), least[ROW].alias("stays")).where("n > 1"), "near-keepers")
+    return keep_rows(rows, members.join(stays, "component_id").where(F.col(ROW) != F.col("stays")), "left_anti")

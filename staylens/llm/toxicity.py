@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.common import LOWER, keep_rows, mix, range_hashes, text_slices, word_bounds, written
+from staylens.llm.common import LOWER, mix, range_hashes, text_slices, word_bounds, written
 
 WORD_CELLS, PAIR_CELLS = 1 << 20, 1 << 20
 DISCOUNT = 0.75
@@ -279,6 +279,12 @@ def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score as toxic."""
-    found = score_toxicity(docs, fit_toxicity(docs, labels))
-    return keep_rows(docs, found.where("predicted = 1").select("doc_id").distinct(), "left_anti")
+    """``docs`` without the rows that score as toxic, each judged by its own text."""
+    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, labels))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [model.value.scores(model.value.features(data, offsets)) for _, _, data, offsets in text_slices(texts)]
+        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
+
+    return docs.where(score("text") < TOXIC_FROM)

@@ -89,6 +89,15 @@ def test_exact_duplicates_over_two_batches(spark, docs, rows):
     assert index.rows().count() == len({re.sub(r"\s+", " ", t or "") for _, t, *_ in rows})
 
 
+def test_duplicates_are_removed_row_by_row(spark):
+    """Made-up rows with null and shared ids; one is repeated in full."""
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in "abc")
+    docs = spark.createDataFrame([(None, one), (None, one), (None, two), (7, two), (7, three), (7, three), (8, "last words")], "doc_id long, text string")
+    exact = exact_dedup.drop_exact_duplicates(docs, exact_dedup.DigestIndex(spark, run_folder(spark, "index"), 4))
+    for left in (exact, jaccard_join.drop_near_duplicates(docs)):
+        assert sorted(map(tuple, left.collect()), key=str) == sorted([(None, one), (7, two), (7, three), (8, "last words")], key=str)
+
+
 def test_fingerprints_tell_how_much_differs(docs, rows):
     got = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs).collect()}
     assert len(got) == len(rows) and got[0].fingerprint == got[19].fingerprint == got[20].fingerprint
@@ -147,7 +156,7 @@ def test_rows_without_an_id_are_drawn_one_by_one(spark):
     assert 300 < mixing.draw_documents(docs).count() < 380
 
 
-def test_held_out_toxicity(spark):
+def test_held_out_toxicity(spark, monkeypatch):
     """Made-up texts in which toxic ones hold one of three invented words."""
     draw = random.Random(3)
     words = [f"w{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}" for i in range(100)]
@@ -157,8 +166,14 @@ def test_held_out_toxicity(spark):
             texts[i][at] = draw.choice(["zzbad", "zzfoul", "zzvile"])
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)] + [(600, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic long")
-    got = [r for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect() if r.held_out]
+    model = toxicity.fit_toxicity(docs, labels)
+    got = [r for r in toxicity.score_toxicity(docs, model).collect() if r.held_out]
     assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in got]) > 0.95
+    # Of rows that share an id, or have none, the toxic ones alone go.
+    bad, good = " ".join(words[:20] + ["zzbad", "zzfoul", "zzvile"] * 2), " ".join(words[:26])
+    shared = spark.createDataFrame([(None, bad), (None, good), (1, bad), (1, good), (None, None)], "doc_id long, text string")
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda *_: model)
+    assert {tuple(r) for r in toxicity.drop_toxic(shared, labels).collect()} == {(None, good), (1, good), (None, None)}
 
 
 def test_empty_tables(spark, docs):
