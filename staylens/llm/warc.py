@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.common import written
+from staylens.llm.common import ROW, numbered, written
 from staylens.session import run_folder
 
 CRLF = "\r\n"
@@ -45,21 +45,21 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = MI
 
     Of captures with equal payloads of at least ``min_revisit_bytes`` the one with the
     largest id is stored, the others revisit it. A null payload is empty, a null url
-    leaves out the target line, white space in a url is percent-encoded. Captures with
-    a null id share the id "none"; rows that repeat an id are one capture to the reader.
+    leaves out the target line, white space in a url is percent-encoded. Record ids hold
+    the capture's id ("none" for null) and a number of its row, so each row is a capture.
     """
-    captures = captures.select(
+    captures = numbered(captures.select(
         F.coalesce(F.col("capture_id").cast("string"), F.lit("none")).alias("id"), F.col("capture_id").cast("long").alias("number"),
         "url", F.coalesce("payload", F.lit("")).alias("payload"),
-    ).withColumn("digest", F.sha1("payload"))
+    ).withColumn("digest", F.sha1("payload")), "captures").withColumn("name", F.concat_ws(":", F.lit("urn:capture"), "id", ROW))
     groups = written(
         captures.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
-        .agg(F.max("number").alias("stored"), F.count("*").alias("n")).where("n > 1").select("digest", "stored"),
+        .agg(F.max_by("name", F.struct("number", ROW)).alias("stored"), F.count("*").alias("n")).where("n > 1").select("digest", "stored"),
         "payload-groups",
     )
     rows = captures.join(groups, "digest", "left")
-    revisit = F.col("stored").isNotNull() & ~F.col("number").eqNullSafe(F.col("stored")) & (F.octet_length("payload") >= min_revisit_bytes)
-    name = F.concat(F.lit("urn:capture:"), F.col("id"))
+    revisit = F.col("stored").isNotNull() & (F.col("name") != F.col("stored")) & (F.octet_length("payload") >= min_revisit_bytes)
+    name = F.col("name")
     main, target = F.concat(name, F.lit(":response")), F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20]", "%20"))
     digest = F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
@@ -68,7 +68,7 @@ def write_archives(captures: DataFrame, folder: str, min_revisit_bytes: int = MI
     response = F.when(
         revisit,
         _record("revisit", main, http, target, digest, F.lit(f"WARC-Profile: {REVISIT_PROFILE}"),
-                F.concat(F.lit("WARC-Refers-To: <urn:capture:"), F.col("stored").cast("string"), F.lit(":response>")),
+                F.concat(F.lit("WARC-Refers-To: <"), F.col("stored"), F.lit(":response>")),
                 F.lit("Content-Type: application/http; msgtype=response")),
     ).otherwise(_record("response", main, F.concat(http, F.col("payload")), target, digest, F.lit("Content-Type: application/http; msgtype=response")))
     request = _record("request", F.concat(name, F.lit(":request")), F.lit(f"GET / HTTP/1.1{CRLF * 2}"), target, with_response,

@@ -122,10 +122,19 @@ def test_archives_come_back_whole(spark):
     warc.write_archives(pages, folder)
     got = {r.capture.split(":")[2]: r for r in warc.assemble_captures(warc.read_records(spark, folder)).collect()}
     assert bytes(got["2"].response.payload).decode() == page and got["1"].response.type == "revisit"
-    assert got["1"].response.refers_to == "urn:capture:2:response" and got["1"].response.payload_bytes == len(page.encode())
+    assert got["1"].response.refers_to == got["2"].response.record_id == got["2"].capture and got["1"].response.payload_bytes == len(page.encode())
     assert got["3"].response.payload_bytes == 0 and got["5"].response.type == "response" and all(r.request and r.metadata for r in got.values())
 
 
+def test_pages_with_null_or_repeated_ids_all_come_back(spark):
+    pages = [(None, "a"), (None, "b"), (6, "c"), (6, "d"), (6, "d"), (None, "e" * 2000), (None, "e" * 2000)]
+    folder = run_folder(spark, "archives")
+    warc.write_archives(spark.createDataFrame(pages, "capture_id long, payload string").selectExpr("capture_id", "'u' AS url", "payload"), folder)
+    got = warc.assemble_captures(warc.read_records(spark, folder)).collect()
+    assert sorted(r.response.payload_digest for r in got) == sorted(hashlib.sha1(p.encode()).hexdigest() for _, p in pages)
+    assert sorted(r.capture.split(":")[2] for r in got) == ["6"] * 3 + ["none"] * 4 and sum(r.response.type == "revisit" for r in got) == 1
+
+
 def test_tokens_decode_to_the_text(docs, rows):
     got = decode_tokens(encode_texts(docs)).collect()
     assert {r.doc_id: r.decoded for r in got} == {i: t or "" for i, t, *_ in rows} and all(r.round_trip for r in got)
@@ -176,6 +185,14 @@ def test_held_out_toxicity(spark, monkeypatch):
     assert {tuple(r) for r in toxicity.drop_toxic(shared, labels).collect()} == {(None, good), (1, good), (None, None)}
 
 
+def test_continuation_counts_are_exact(spark):
+    """A made-up text in which one word follows 5,000 different ones."""
+    letters = lambda i: "".join("abcdefghij"[int(d)] for d in str(i))
+    docs = spark.createDataFrame([(" ".join(f"{letters(i)} zz" for i in range(low, low + 3000)),) for low in (0, 2000)], "text string")
+    counts = sorted(r.n for r in toxicity.shared_contexts(docs).collect())
+    assert counts[-1] == 5000 and len(counts) == 5001
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert lempel_ziv_dedup.remove_repeated_passages(none).count() == 0
