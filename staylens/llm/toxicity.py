@@ -5,8 +5,8 @@ back on shared continuation counts gathered from the whole corpus. A text is jud
 the difference of the two length-normalised log-likelihoods, over the whole text and over
 its worst passage, which a small logistic model turns into a probability.
 
-All tables have a fixed number of hashed cells, so the broadcast model never grows
-with the corpus.
+The shared counts are exact and stay in a table that grows with the corpus. Only those of
+words in the labelled sample are looked up, as the two models agree on all other words.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from staylens.llm.common import LOWER, mix, range_hashes, text_slices, word_bounds, written
 
-WORD_CELLS, PAIR_CELLS = 1 << 20, 1 << 20
 DISCOUNT = 0.75
 #: Expressions in fewer labelled documents, or after fewer different words, are judged by the shared counts alone.
 LEAST_SEEN = 5
@@ -56,61 +55,61 @@ def _pairs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return before, words
 
 
-def shared_contexts(docs: DataFrame) -> np.ndarray:
-    """Kneser-Ney continuation counts of all texts: how many different words precede each word.
+def _expression(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
-    Preceding words are told apart by 64 classes of their hash, and the number of
-    different ones is estimated from the classes seen; words are hashed to cells.
-    """
+
+def shared_contexts(docs: DataFrame) -> DataFrame:
+    """Kneser-Ney continuation counts of all texts: word (its hash) and n, how many different words precede it."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masks = np.zeros(WORD_CELLS, np.uint64)
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
                 before, words = _pairs(*_words(data, offsets))
-                seen = np.unique((words % np.uint64(WORD_CELLS)) << np.uint64(6) | (before & np.uint64(63)))
-                if len(seen):
-                    cells = (seen >> np.uint64(6)).astype(np.int64)
-                    heads = np.flatnonzero(np.diff(cells, prepend=-1))
-                    masks[cells[heads]] |= np.bitwise_or.reduceat(np.uint64(1) << (seen & np.uint64(63)), heads)
-        cells = np.flatnonzero(masks)
-        for at in range(0, len(cells), 100_000):
-            part = cells[at : at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(masks[part].view(np.int64))], ["cell", "mask"])
-
-    found = docs.select("text").mapInArrow(gather, "cell long, mask long").groupBy("cell").agg(F.bit_count(F.bit_or("mask")).alias("n")).toArrow()
-    classes = np.zeros(WORD_CELLS)
-    classes[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return -64 * np.log1p(-np.minimum(classes, 63.5) / 64)
+                new = np.unique(_expression(before, words), return_index=True)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(c[new].view(np.int64)) for c in (words, before)], ["word", "before"])
+
+    pairs = docs.select("text").mapInArrow(gather, "word long, before long").distinct()
+    return written(pairs.groupBy("word").agg(F.count("*").alias("n")), "toxicity-contexts")
+
+
+def _find(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Place of each hash in the sorted ``keys``; their number where it is not among them."""
+    if not len(keys):
+        return np.zeros(len(hashes), np.int64)
+    at = np.searchsorted(keys, hashes)
+    return np.where(keys[np.minimum(at, len(keys) - 1)] == hashes, at, len(keys))
 
 
 @dataclass
 class KneserNey:
-    """Discounted continuation counts of one class, interpolated with the shared ones.
+    """Discounted continuation counts of both classes, interpolated with the shared ones.
 
-    words: a word's share of its class's counts plus what the shared counts add.
+    words: by class, a word's share of the class's counts plus what the shared counts add.
     pairs: the same for a word after a given one, before ``left`` of the shorter history is added.
+    The last entry of pairs and left stands for what no labelled text has often enough.
     """
 
+    word_keys: np.ndarray
+    pair_keys: np.ndarray
+    before_keys: np.ndarray
     words: np.ndarray
     pairs: np.ndarray
     left: np.ndarray
 
-    def log_likelihood(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        short = self.words[_cells(word, WORD_CELLS)]
-        return np.log(self.pairs[_pair_cells(before, word)] + self.left[_cells(before, WORD_CELLS)] * short)
-
-
-def _cells(hashes: np.ndarray, cells: int) -> np.ndarray:
-    return (hashes & np.uint64(cells - 1)).astype(np.int64)
-
-
-def _pair_cells(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return _cells(mix(before * np.uint64(0x9E3779B97F4A7C15) + word), PAIR_CELLS)
+    def gain(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Log-likelihood of each word in the toxic class less that in the ordinary one; 0 for words both leave to the shared counts."""
+        out, at = np.zeros(len(word)), _find(self.word_keys, word)
+        known = np.flatnonzero(at < len(self.word_keys))
+        before, word, at = before[known], word[known], at[known]
+        pair, left = _find(self.pair_keys, _expression(before, word)), self.left[_find(self.before_keys, before)]
+        ordinary, toxic = (self.pairs[c][pair] + left * self.words[c][at] for c in (0, 1))
+        out[known] = np.log(toxic / ordinary)
+        return out
 
 
-def fit_language_models(sample: DataFrame, shared: np.ndarray) -> list[KneserNey]:
-    """The ordinary and the toxic model of (toxic, text).
+def fit_language_models(sample: DataFrame, shared: DataFrame) -> KneserNey:
+    """The ordinary and the toxic model of (toxic, text), with the counts of ``shared_contexts``.
 
     Counts are of different preceding words, so copies of a text add nothing. Both
     classes leave the same share to the shared counts; a rare expression thus tells
@@ -126,7 +125,7 @@ def fit_language_models(sample: DataFrame, shared: np.ndarray) -> list[KneserNey
                 toxic = batch["toxic"].slice(low, high - low).take(pa.array(text))
                 # 1 where a text has the word, or the pair, for the first time.
                 new = [np.zeros(len(word), np.int32) for _ in range(2)]
-                for flags, expression in zip(new, (word, mix(before * np.uint64(0x9E3779B97F4A7C15) + word))):
+                for flags, expression in zip(new, (word, _expression(before, word))):
                     flags[np.unique(mix(expression + text.astype(np.uint64)), return_index=True)[1]] = 1
                 hashes = [pa.array(c.view(np.int64)) for c in (_pairs(before, first)[0], before, word)]
                 yield pa.RecordBatch.from_arrays([toxic, *(pa.array(n) for n in new), *hashes], ["toxic", "new_word", "new_pair", "earlier", "before", "word"])
@@ -149,38 +148,44 @@ def fit_language_models(sample: DataFrame, shared: np.ndarray) -> list[KneserNey
 
     column = lambda table, name: table[name].to_numpy().view(np.uint64)
     counts = lambda table, c: table[f"n{c}"].to_numpy().astype(float)
-    word, first = _cells(column(words, "word"), WORD_CELLS), _cells(column(firsts, "before"), WORD_CELLS)
-    pair, pair_first = _pair_cells(column(pairs, "before"), column(pairs, "word")), _cells(column(pairs, "before"), WORD_CELLS)
     kept = lambda table, c: np.maximum(counts(table, c) - DISCOUNT, 0)
+    word_keys = np.unique(np.concatenate([column(words, "word"), column(pairs, "word")]))
+    pair_keys, pair = np.unique(_expression(column(pairs, "before"), column(pairs, "word")), return_inverse=True)
+    before_keys, first = np.unique(column(firsts, "before"), return_inverse=True)
+    word, pair_first = _find(word_keys, column(words, "word")), _find(before_keys, column(pairs, "before"))
+
+    listed = shared.sparkSession.createDataFrame(pa.table({"word": word_keys.view(np.int64)}))
+    known, (everything, kinds) = shared.join(F.broadcast(listed), "word").toArrow(), shared.agg(F.sum("n"), F.count("*")).first()
+    contexts = np.zeros(len(word_keys))
+    contexts[_find(word_keys, column(known, "word"))] = known["n"].to_numpy()
     rest = 1 - (kept(words, 0) + kept(words, 1)).sum() / max(totals.sum(), 1)
-    backoff = max(rest, 1e-3) * (shared + 0.5) / (shared + 0.5).sum()
-    all_pairs = np.bincount(first, counts(firsts, 0) + counts(firsts, 1), WORD_CELLS)
-    taken = np.bincount(pair_first, kept(pairs, 0) + kept(pairs, 1), WORD_CELLS)
-    left = 1 - np.divide(taken, all_pairs, out=np.zeros(WORD_CELLS), where=all_pairs > 0)
-    models = []
+    backoff = max(rest, 1e-3) * (contexts + 0.5) / ((everything or 0) + 0.5 * max(kinds, 1))
+
+    size = len(before_keys) + 1
+    all_pairs = np.bincount(first, counts(firsts, 0) + counts(firsts, 1), size)
+    taken = np.bincount(pair_first, kept(pairs, 0) + kept(pairs, 1), size)
+    left = 1 - np.divide(taken, all_pairs, out=np.zeros(size), where=all_pairs > 0)
+    by_word, by_pair = [], []
     for c in (0, 1):
-        after = np.bincount(first, counts(firsts, c), WORD_CELLS)[pair_first]
+        after = np.bincount(first, counts(firsts, c), size)[pair_first]
         share = np.divide(kept(pairs, c), after, out=np.zeros(len(pair)), where=after > 0)
-        models.append(KneserNey(
-            (np.bincount(word, kept(words, c), WORD_CELLS) / max(totals[c], 1) + backoff).astype(np.float32),
-            np.bincount(pair, share, PAIR_CELLS).astype(np.float32), np.clip(left, 1e-3, 1).astype(np.float32),
-        ))
-    return models
+        by_word.append(np.bincount(word, kept(words, c), len(word_keys)) / max(totals[c], 1) + backoff)
+        by_pair.append(np.bincount(pair, share, len(pair_keys) + 1))
+    return KneserNey(word_keys, pair_keys, before_keys, np.array(by_word), np.array(by_pair), np.clip(left, 1e-3, 1))
 
 
 @dataclass
 class ToxicityModel:
     """Both language models and the weights that turn their difference into a probability."""
 
-    toxic: KneserNey
-    ordinary: KneserNey
+    language: KneserNey
     weights: np.ndarray
 
     def features(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per text: mean difference over all words and over the worst passage, and the logarithm of its marked words; 0 without words."""
         words, first = _words(data, offsets)
         before, word = _pairs(words, first)
-        gain = self.toxic.log_likelihood(before, word) - self.ordinary.log_likelihood(before, word)
+        gain = self.language.gain(before, word)
         sums = np.concatenate([[0.0], np.cumsum(gain, dtype=np.float64)])
         sizes = np.diff(first)
         out = np.zeros((len(sizes), 3))
@@ -250,8 +255,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> T
     sample = F.broadcast(chosen[0].unionByName(chosen[1]).withColumn("part", F.pmod(F.xxhash64(F.lit(31), "doc_id"), F.lit(3)).cast("int")))
     sample = written(docs.select("doc_id", "text").join(sample, "doc_id"), "toxicity-sample")
 
-    ordinary, toxic = fit_language_models(sample.where("part > 0"), shared_contexts(docs))
-    model = ToxicityModel(toxic, ordinary, np.zeros(4))
+    model = ToxicityModel(fit_language_models(sample.where("part > 0"), shared_contexts(docs)), np.zeros(4))
     shipped = spark.sparkContext.broadcast(model)
     rest = _features(sample.where("part = 0"), shipped, "toxic int", ["toxic"]).toArrow()
     shipped.unpersist()
