@@ -27,11 +27,11 @@ _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared folder and read it back, which cuts its lineage."""
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back, which cuts its lineage. options: those of the Parquet writer."""
     spark = df.sparkSession
     folder = run_folder(spark, name)
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
