@@ -5,8 +5,8 @@ back on shared continuation counts gathered from the whole corpus. A text is jud
 the difference of the two length-normalised log-likelihoods, over the whole text and over
 its worst passage, which a small logistic model turns into a probability.
 
-The shared counts are exact and stay in a table that grows with the corpus. Only those of
-words in the labelled sample are looked up, as the two models agree on all other words.
+The shared counts are exact and come from every text. They are gathered for the words that
+the labelled sample tells something about, as the two models agree on all other words.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from staylens.llm.common import LOWER, mix, range_hashes, text_slices, word_bounds, written
 
-DISCOUNT = 0.75
-#: Expressions in fewer labelled documents, or after fewer different words, are judged by the shared counts alone.
-LEAST_SEEN = 5
+#: Taken from every class count and given to the shared ones. Expressions seen up to so often in a class are thus judged by the shared counts alone.
+DISCOUNT = 3.0
 #: Log-likelihood difference from which a single word counts as marked.
 MARKED = 2.0
 #: Words of the passages whose mean is compared.
@@ -59,18 +58,33 @@ def _expression(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-def shared_contexts(docs: DataFrame) -> DataFrame:
-    """Kneser-Ney continuation counts of all texts: word (its hash) and n, how many different words precede it."""
+def shared_contexts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
+    """Kneser-Ney continuation counts of all texts: how many different words precede each of ``words`` (sorted hashes)."""
+    listed = docs.sparkSession.sparkContext.broadcast(words)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        pack = lambda: pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(found)).view(np.int64))], ["pair"])
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                before, words = _pairs(*_words(data, offsets))
-                new = np.unique(_expression(before, words), return_index=True)[1]
-                yield pa.RecordBatch.from_arrays([pa.array(c[new].view(np.int64)) for c in (words, before)], ["word", "before"])
-
-    pairs = docs.select("text").mapInArrow(gather, "word long, before long").distinct()
-    return written(pairs.groupBy("word").agg(F.count("*").alias("n")), "toxicity-contexts")
+                before, word = _pairs(*_words(data, offsets))
+                at = _find(listed.value, word)
+                known = at < len(listed.value)
+                # Place in the list and 40 bits of the word before, in one number.
+                found.append(np.unique(at[known].astype(np.uint64) << np.uint64(40) | mix(before[known]) >> np.uint64(24)))
+                size += len(found[-1])
+                if size > 1 << 21:
+                    yield pack()
+                    found, size = [], 0
+        if found:
+            yield pack()
+
+    pairs = docs.select("text").mapInArrow(gather, "pair long").repartition("pair").distinct()
+    # One row per listed word.
+    counts = pairs.groupBy(F.shiftright("pair", 40).alias("at")).agg(F.count("*").alias("n")).toArrow()
+    out = np.zeros(len(words))
+    out[counts["at"].to_numpy()] = counts["n"].to_numpy()
+    return out
 
 
 def _find(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -87,7 +101,7 @@ class KneserNey:
 
     words: by class, a word's share of the class's counts plus what the shared counts add.
     pairs: the same for a word after a given one, before ``left`` of the shorter history is added.
-    The last entry of pairs and left stands for what no labelled text has often enough.
+    The last entry of pairs and left stands for what keeps no count of its own.
     """
 
     word_keys: np.ndarray
@@ -108,8 +122,8 @@ class KneserNey:
         return out
 
 
-def fit_language_models(sample: DataFrame, shared: DataFrame) -> KneserNey:
-    """The ordinary and the toxic model of (toxic, text), with the counts of ``shared_contexts``.
+def fit_language_models(sample: DataFrame, docs: DataFrame) -> KneserNey:
+    """The ordinary and the toxic model of (toxic, text), with the ``shared_contexts`` of ``docs``.
 
     Counts are of different preceding words, so copies of a text add nothing. Both
     classes leave the same share to the shared counts; a rare expression thus tells
@@ -121,28 +135,23 @@ def fit_language_models(sample: DataFrame, shared: DataFrame) -> KneserNey:
             for low, high, data, offsets in text_slices(batch["text"]):
                 words, first = _words(data, offsets)
                 before, word = _pairs(words, first)
-                text = np.repeat(np.arange(high - low), np.diff(first))
-                toxic = batch["toxic"].slice(low, high - low).take(pa.array(text))
-                # 1 where a text has the word, or the pair, for the first time.
-                new = [np.zeros(len(word), np.int32) for _ in range(2)]
-                for flags, expression in zip(new, (word, _expression(before, word))):
-                    flags[np.unique(mix(expression + text.astype(np.uint64)), return_index=True)[1]] = 1
+                toxic = batch["toxic"].slice(low, high - low).take(pa.array(np.repeat(np.arange(high - low), np.diff(first))))
                 hashes = [pa.array(c.view(np.int64)) for c in (_pairs(before, first)[0], before, word)]
-                yield pa.RecordBatch.from_arrays([toxic, *(pa.array(n) for n in new), *hashes], ["toxic", "new_word", "new_pair", "earlier", "before", "word"])
+                yield pa.RecordBatch.from_arrays([toxic, *hashes], ["toxic", "earlier", "before", "word"])
 
-    found = sample.select("toxic", "text").mapInArrow(triples, "toxic int, new_word int, new_pair int, earlier long, before long, word long")
+    found = sample.select("toxic", "text").mapInArrow(triples, "toxic int, earlier long, before long, word long")
 
-    def continuations(last: list[str], context: str, new: str) -> DataFrame:
-        """Per expression: different contexts in each class, and documents of both."""
-        contexts = found.groupBy(*last, "toxic", context).agg(F.sum(new).alias("docs"))
-        return written(contexts.groupBy(*last).agg(*(F.count_if(F.col("toxic") == c).alias(f"n{c}") for c in (0, 1)), F.sum("docs").alias("docs")),
-                       "toxicity-counts")
+    def continuations(last: list[str], context: str) -> DataFrame:
+        """Different contexts of each expression, by class."""
+        contexts = found.select(*last, "toxic", context).distinct()
+        return written(contexts.groupBy(*last).agg(*(F.count_if(F.col("toxic") == c).alias(f"n{c}") for c in (0, 1))), "toxicity-counts")
 
-    common = F.least("docs", F.col("n0") + F.col("n1")) >= LEAST_SEEN
-    words = continuations(["word"], "before", "new_word")
+    # Rarer expressions keep nothing after the discount.
+    common = F.greatest("n0", "n1") > DISCOUNT
+    words = continuations(["word"], "before")
     totals = np.array([n or 0 for n in words.agg(F.sum("n0"), F.sum("n1")).first()], float)
     words = words.where(common).toArrow()
-    pairs = continuations(["before", "word"], "earlier", "new_pair")
+    pairs = continuations(["before", "word"], "earlier")
     firsts = pairs.groupBy("before").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.max(common).alias("any")).where("any").toArrow()
     pairs = pairs.where(common).toArrow()
 
@@ -154,12 +163,11 @@ def fit_language_models(sample: DataFrame, shared: DataFrame) -> KneserNey:
     before_keys, first = np.unique(column(firsts, "before"), return_inverse=True)
     word, pair_first = _find(word_keys, column(words, "word")), _find(before_keys, column(pairs, "before"))
 
-    listed = shared.sparkSession.createDataFrame(pa.table({"word": word_keys.view(np.int64)}))
-    known, (everything, kinds) = shared.join(F.broadcast(listed), "word").toArrow(), shared.agg(F.sum("n"), F.count("*")).first()
-    contexts = np.zeros(len(word_keys))
-    contexts[_find(word_keys, column(known, "word"))] = known["n"].to_numpy()
+    contexts = shared_contexts(docs, word_keys) + 0.5
     rest = 1 - (kept(words, 0) + kept(words, 1)).sum() / max(totals.sum(), 1)
-    backoff = max(rest, 1e-3) * (contexts + 0.5) / ((everything or 0) + 0.5 * max(kinds, 1))
+    # Share of all continuations that go to listed words, as in the sample.
+    listed = (counts(words, 0) + counts(words, 1)).sum() / max(totals.sum(), 1)
+    backoff = max(rest, 1e-3) * max(listed, 1e-3) * contexts / contexts.sum()
 
     size = len(before_keys) + 1
     all_pairs = np.bincount(first, counts(firsts, 0) + counts(firsts, 1), size)
@@ -255,7 +263,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 6000) -> T
     sample = F.broadcast(chosen[0].unionByName(chosen[1]).withColumn("part", F.pmod(F.xxhash64(F.lit(31), "doc_id"), F.lit(3)).cast("int")))
     sample = written(docs.select("doc_id", "text").join(sample, "doc_id"), "toxicity-sample")
 
-    model = ToxicityModel(fit_language_models(sample.where("part > 0"), shared_contexts(docs)), np.zeros(4))
+    model = ToxicityModel(fit_language_models(sample.where("part > 0"), docs), np.zeros(4))
     shipped = spark.sparkContext.broadcast(model)
     rest = _features(sample.where("part = 0"), shipped, "toxic int", ["toxic"]).toArrow()
     shipped.unpersist()

@@ -9,9 +9,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from staylens.llm import exact_dedup, fingerprints, jaccard_join, lempel_ziv_dedup, mixing, suffix_dedup, toxicity, url_rules, warc
+from staylens.llm.common import text_slices
 from staylens.llm.sentencepiece import decode_tokens, encode_texts
 from staylens.llm.suffixes import SuffixArray
 from staylens.session import run_folder
@@ -189,8 +191,13 @@ def test_continuation_counts_are_exact(spark):
     """A made-up text in which one word follows 5,000 different ones."""
     letters = lambda i: "".join("abcdefghij"[int(d)] for d in str(i))
     docs = spark.createDataFrame([(" ".join(f"{letters(i)} zz" for i in range(low, low + 3000)),) for low in (0, 2000)], "text string")
-    counts = sorted(r.n for r in toxicity.shared_contexts(docs).collect())
-    assert counts[-1] == 5000 and len(counts) == 5001
+    listed = np.sort(toxicity._words(*next(text_slices(pa.array(["zz", "a", "b", "never"])))[2:])[0])
+    before = {}
+    for text, *_ in docs.collect():
+        for a, b in itertools.pairwise(["", *text.split()]):
+            before.setdefault(b, set()).add(a)
+    want = sorted(len(before.get(w, ())) for w in ("zz", "a", "b", "never"))
+    assert sorted(toxicity.shared_contexts(docs, listed)) == want and want[-1] == 5000
 
 
 def test_empty_tables(spark, docs):
