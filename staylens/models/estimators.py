@@ -119,6 +119,10 @@ class OneVsRestBoosting:
         total = sum(F.col(f"_p{c}") for c in CLASSES)
         return _with_prediction(current, [F.col(f"_p{c}") / total for c in CLASSES], keep)
 
+    def used_features(self) -> list[int]:
+        """Places of the design row that some tree splits on."""
+        return sorted({int(i) for model in self.models for i in model.featureImportances.indices})
+
 
 def _train_frame(train: DataFrame, weights: DataFrame | None, extra: list[str] | None = None) -> DataFrame:
     df = with_weights(train, weights) if weights is not None else train.withColumn(WEIGHT, F.lit(1.0))

@@ -37,6 +37,7 @@ LABEL = "los_category"
 SELECTED = "icu_los_classifier"
 MODEL_NAMES = ("dummy_most_frequent", "logistic_regression", "random_forest", SELECTED)
 REPORT_SPLITS = {"val": "validation", "test": "test"}
+HEADLINE = ["macro_f1", "weighted_f1", "balanced_accuracy", "roc_auc_ovr_macro", "roc_auc_ovr_weighted"]
 
 
 @dataclass
@@ -105,10 +106,15 @@ def _csv(df: DataFrame, path: str, partition: list[str] | None = None) -> None:
 
 
 def write_comparison(preds: DataFrame, out_dir: str) -> DataFrame:
-    """Write the comparison of all models (a few rows) as one CSV file below ``out_dir``; return it."""
-    comparison = EV.model_comparison(preds)
-    _csv(comparison.coalesce(1), f"{out_dir}/reports/model_comparison")
-    return comparison
+    """Write the comparison of all models (a few rows) as one CSV file below ``out_dir``; return the written table."""
+    _csv(EV.model_comparison(preds).coalesce(1), f"{out_dir}/reports/model_comparison")
+    return read_comparison(preds.sparkSession, out_dir)
+
+
+def read_comparison(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The comparison of all models that a run wrote below ``out_dir``."""
+    schema = ", ".join(["position bigint", "model string", "split string", *(f"{m} double" for m in HEADLINE)])
+    return spark.read.csv(f"{out_dir}/reports/model_comparison", schema, header=True)
 
 
 def write_reports(preds: DataFrame, out_dir: str) -> DataFrame:
@@ -157,14 +163,12 @@ def training_run(
     for name, model in models.items():
         save_bundle(spark, f"{out_dir}/models/{name}", model, pre, features, numeric, categorical)
     meta = run_summary_of(manifest, numeric, categorical).first().asDict()
+    own = comparison.where((F.col("model") == SELECTED) & (F.col("split") == "test")).select(HEADLINE).first()
     meta.update({"seed": config.seed, "selected_model": SELECTED, "boosting": asdict(config.boosting),
-                 "features": features})
+                 "features": features, "test_metrics": own.asDict()})
     spark.createDataFrame([(json.dumps(meta),)], "m string").coalesce(1).write.text(
         f"{out_dir}/models/{SELECTED}_metadata")
-    return comparison.orderBy("position").select(
-        "model", "split", "macro_f1", "weighted_f1", "balanced_accuracy", "roc_auc_ovr_macro",
-        "roc_auc_ovr_weighted",
-    )
+    return comparison.orderBy("position").select("model", "split", *HEADLINE)
 
 
 class FeatureMismatchError(ValueError):

@@ -104,11 +104,14 @@ def base_stay_features(
     return CohortBuild(frame, unlabelled_counts(stays), negative_los_stays(stays))
 
 
+BASE_INPUTS = {
+    "icustays": STAY_COLUMNS, "patients": ["subject_id", "gender", "anchor_age"], "admissions": ADMISSION_COLUMNS,
+}
+
+
 def read_base_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    stays = read_stays(spark, root)
-    patients = read_table(spark, root, "patients", ["subject_id", "gender", "anchor_age"])
-    admissions = read_table(spark, root, "admissions", ADMISSION_COLUMNS)
-    return stays, patients, admissions
+    """Stays, patients and admissions with the columns the base features need."""
+    return tuple(read_table(spark, root, name, columns) for name, columns in BASE_INPUTS.items())
 
 
 # ---------------------------------------------------------------------------

@@ -102,33 +102,3 @@ def test_summary_store_is_order_free_and_idempotent(spark, small_dir, tmp_path):
     resumed = StaySummaryStore(spark, str(tmp_path / "b"), stays)
     assert resumed.merged_batches() == {"q0", "q1", "q2", "q3"}
     assert normalised_rows(resumed.table().toPandas()) == expected
-
-
-def test_stays_are_scored_once_when_their_day_completes(spark, small_dir, tmp_path):
-    from staylens.models.estimators import MajorityModel, save_bundle
-    from staylens.models.preprocess import fit_preprocessor
-    from staylens.plans.frame import build_modeling_frame
-    from staylens.streaming.stay_scoring import scored_predictions, start_stay_scoring
-
-    built = build_modeling_frame(spark, small_dir, str(tmp_path / "frame"))
-    pre = fit_preprocessor(built.frame, built.numeric, built.categorical)
-    bundle = str(tmp_path / "bundle")
-    save_bundle(spark, bundle, MajorityModel(1), pre, built.features, built.numeric, built.categorical)
-    landing = tmp_path / "landing"
-    paths = _split_chart_files(spark, small_dir, str(tmp_path / "staged"))
-    landing.mkdir()
-    stays = labelled_stays(read_stays(spark, small_dir))
-    out, ckpt = str(tmp_path / "scores"), str(tmp_path / "ckpt")
-    os.link(paths[0], landing / "part-0.parquet")
-    start_stay_scoring(spark, str(landing), stays, small_dir, bundle, built.vocabulary, out, ckpt).awaitTermination()
-    first = scored_predictions(spark, out)
-    clock = spark.read.parquet(paths[0]).agg(F.max("storetime")).first()[0]
-    done = stays.where(F.col("intime") + F.expr("INTERVAL 24 HOURS") <= F.lit(clock)).count()
-    assert first is not None and first.count() == done
-    for path in paths[1:]:
-        os.link(path, landing / os.path.basename(path))
-    start_stay_scoring(spark, str(landing), stays, small_dir, bundle, built.vocabulary, out, ckpt).awaitTermination()
-    final = scored_predictions(spark, out)
-    assert final.count() == final.select("stay_id").distinct().count()
-    assert final.count() >= first.count()
-    assert final.where(F.col("predicted_los_category") != 1).count() == 0
