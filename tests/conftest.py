@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -61,6 +62,8 @@ def _normal(value, digits: int):
         return round(value, digits)
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
+    if type(value) is datetime.date:
+        return datetime.datetime(value.year, value.month, value.day)
     if hasattr(value, "tolist"):
         value = value.tolist()
     if isinstance(value, list):
