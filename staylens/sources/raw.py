@@ -68,10 +68,19 @@ def _conform_typed(df: DataFrame, schema: T.StructType, nan_as_null: bool) -> Da
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.csv(
+    """All columns as text. Carriage returns inside quotes stay; those that end a line go."""
+    df = spark.read.csv(
         path, header=True, inferSchema=False, multiLine=True, escape='"',
-        nullValue=None, emptyValue="", mode="PERMISSIVE",
+        nullValue=None, emptyValue="", mode="PERMISSIVE", lineSep="\n",
     )
+    header = spark.read.text(path, lineSep="\n").first()
+    if header is None or not header[0].endswith("\r"):
+        return df
+    # The last column of such a file keeps the line's carriage return where it isn't quoted.
+    *others, last = df.columns
+    value = F.col(f"`{last}`")
+    stripped = F.when(value != "\r", F.regexp_replace(value, "\r$", "")).alias(last.removesuffix("\r"))
+    return df.select(*[F.col(f"`{c}`") for c in others], F.when(value.endswith("\r"), stripped).otherwise(value).alias(last.removesuffix("\r")))
 
 
 def read_table(

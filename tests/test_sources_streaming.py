@@ -34,6 +34,17 @@ def test_csv_values_are_coerced(spark, tmp_path):
     assert df[2].note_seq is None and df[2].storetime is None and df[2].text is None
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_text_keeps_its_line_ends(spark, tmp_path, end):
+    # Made-up notes; the file's own line ends must not change what is quoted.
+    texts = ["ct\r\nhead", "one\ntwo", "tail\r\n", 'said "so"', "plain", None]
+    quoted = ['"' + t.replace('"', '""') + '"' if t and t != "plain" else t or "" for t in texts]
+    lines = ["note_id,subject_id,text", *(f"n{i},{i},{t}" for i, t in enumerate(quoted))]
+    (tmp_path / "radiology.csv").write_bytes((end.join(lines) + end).encode())
+    rows = read_table(spark, str(tmp_path), "radiology", ["note_id", "text"]).orderBy("note_id").collect()
+    assert [r.text for r in rows] == texts
+
+
 def test_missing_tables(spark, tmp_path):
     assert read_optional(spark, str(tmp_path), "chartevents") is None
     with pytest.raises(MissingTableError):
