@@ -37,7 +37,7 @@ def written(df: DataFrame, name: str, **options: str) -> DataFrame:
 
 def numbered(docs: DataFrame, name: str) -> DataFrame:
     """``docs`` with a number of its own for each row in ``ROW``, written once so that it never changes."""
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), name)
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), name, compression="zstd")
 
 
 def keep_rows(rows: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -50,7 +50,7 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def text_slices(column: pa.Array, limit: int = 2 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string or binary column into runs of rows with at most ``limit`` bytes (one row at least).
 
     Yields first row, end row, the bytes of these rows and the row offsets in them.

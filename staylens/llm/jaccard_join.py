@@ -212,7 +212,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, chunk: int
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), batch["text"].slice(low, high - low).take(pa.array(rows, pa.int64())), lists], ["set_id", "text", "grams"])
 
     sets = docs.select("text").mapInArrow(candidates, "set_id long, text string, grams array<long>").dropDuplicates(["set_id"])
-    sets = written(sets, "candidate-sets")
+    sets = written(sets, "candidate-sets", compression="zstd")
     members = written(sets.select("set_id", F.explode("grams").alias("gram")).join(shared, "gram").select("set_id", "block").distinct(), "blocks")
     # A block's own set goes to each of its chunks and ties them together.
     large = members.groupBy("block").agg(F.ceil(F.count("*") / chunk).cast("int").alias("chunks")).where("chunks > 1")
@@ -260,7 +260,8 @@ def _linked(members: DataFrame, sets: DataFrame, count: int, size: int, percent:
         return pa.table([pairs[:, 0], pairs[:, 1]], names=["a", "b"])
 
     bins = F.pmod(F.xxhash64("block", "chunk", "other"), F.lit(max(1, count // 1000)))
-    rows = members.withColumn("bin", bins).join(sets.select("set_id", "text"), "set_id")
+    # Written first, so that Spark knows its size and moves the texts once where it is small enough to broadcast.
+    rows = written(members.withColumn("bin", bins), "dealt-members").join(sets.select("set_id", "text"), "set_id")
     return written(rows.groupBy("bin").applyInArrow(join, "a long, b long"), "set-links")
 
 
