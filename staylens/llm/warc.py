@@ -96,7 +96,8 @@ def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
 def _fields(headers: dict[str, str], block: memoryview, payloads: bool) -> tuple:
     kind, size, digest, payload = headers["warc-type"], None, None, None
     if kind in ("response", "revisit"):
-        cut = bytes(block[: 1 << 16]).find(b"\r\n\r\n") + 4
+        ends = re.search(rb"\r\n\r\n", block)
+        cut = ends.end() if ends else 0
         body = block[cut:]
         if kind == "response":
             size, digest, payload = len(body), hashlib.sha1(body).hexdigest(), bytes(body) if payloads else None

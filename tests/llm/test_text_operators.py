@@ -200,6 +200,13 @@ def test_continuation_counts_are_exact(spark):
     assert sorted(toxicity.shared_contexts(docs, listed)) == want and want[-1] == 5000
 
 
+@pytest.mark.parametrize("header,payload", [("X-Long: " + "h" * 70_000 + "\r\n\r\n", b"body"), ("", b"no header")])
+def test_http_headers_of_any_length(header, payload):
+    """Made-up responses, one with a header of 70 KB and one without any."""
+    found = warc._fields({"warc-type": "response"}, memoryview(header.encode() + payload), True)
+    assert found[5:] == (len(payload), hashlib.sha1(payload).hexdigest(), payload)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert lempel_ziv_dedup.remove_repeated_passages(none).count() == 0
