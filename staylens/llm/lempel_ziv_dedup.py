@@ -18,12 +18,15 @@ from staylens.llm.repeats import Windows, covered_units, without_repeats
 from staylens.llm.suffixes import SuffixArray
 
 
-def longest_matches(block: SuffixArray) -> np.ndarray:
-    """Length of the longest match of each position's suffix elsewhere in the block."""
+def longest_matches(block: SuffixArray, copies: np.ndarray) -> np.ndarray:
+    """Length of the longest match of each position's suffix elsewhere in the block.
+
+    A text that stands for several copies matches them to its end.
+    """
     after = np.append(block.shared[1:], 0)
     matches = np.zeros(len(block.order), np.int64)
     matches[block.order] = np.maximum(block.shared, after)
-    return matches
+    return np.where(np.repeat(copies, block.sizes) > 1, block.ends - np.arange(len(matches)), matches)
 
 
 def parse_factors(matches: np.ndarray, first: np.ndarray, last: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,12 +45,12 @@ def parse_factors(matches: np.ndarray, first: np.ndarray, last: np.ndarray, leas
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (first[:0],) * 3
 
 
-def search_factors(pieces: list[bytes], chunks: list[int], windows: Windows) -> list[np.ndarray]:
+def search_factors(pieces: list[bytes], chunks: np.ndarray, copies: np.ndarray, windows: Windows) -> list[np.ndarray]:
     """Covered runs of each region: its long factors."""
     data, offsets = np.frombuffer(b"".join(pieces), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
     starts, ends, first = word_bounds(data, offsets)
     _, words = np.unique(range_hashes(data, starts, ends), return_inverse=True)
-    matches = longest_matches(SuffixArray(words.astype(np.int64) + 1, np.diff(first)))
+    matches = longest_matches(SuffixArray(words.astype(np.int64) + 1, np.diff(first)), copies)
     text, low, high = parse_factors(matches, first[:-1], first[1:], windows.size)
     by = np.argsort(text, kind="stable")
     runs = np.column_stack([low, high])[by] - first[text[by]][:, None]

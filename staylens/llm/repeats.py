@@ -4,10 +4,10 @@ A window is a fixed number of neighbouring units (words or bytes) of one text. E
 window is filed under the smallest hash of the short grams in it, so equal windows are
 filed alike, and neighbours mostly share a gram: a text becomes a few regions, each the
 stretch covered by the windows of one gram. Only regions whose key occurs again can hold
-a repeat. Equal regions are told by their hashes and covered whole; the text of a region
-goes to a shard only where its key has different ones. A key with very many different
-regions is dealt over several chunks, each pair of which meets once. What the shards find
-is brought back to the texts by the regions' hashes.
+a repeat. Each different text among them goes to a shard once, with the number of its
+copies, so a passage that a third of all texts share is searched once. A key with very many
+different regions is dealt over several chunks, each pair of which meets once. What the
+shards find is brought back to the texts by the regions' hashes.
 """
 
 from __future__ import annotations
@@ -98,60 +98,70 @@ def _in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _repeated_keys(docs: DataFrame, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """Filters of the keys that occur again, and of those whose regions differ."""
+def _repeated_keys(docs: DataFrame, windows: Windows) -> DataFrame:
+    """The keys that more than one region has."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
-                _, _, _, begin, end, keys = find_regions(data, offsets, windows)
-                if len(keys):
-                    by = np.argsort(keys)
-                    keys, hashes = keys[by], range_hashes(data, begin, end).view(np.int64)[by]
-                    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-                    columns = keys[heads], np.diff(heads, append=len(keys)), np.minimum.reduceat(hashes, heads), np.maximum.reduceat(hashes, heads)
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "n", "least", "most"])
+                keys, counts = np.unique(find_regions(data, offsets, windows)[5], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
-    found = docs.select("text").mapInArrow(count, "key long, n long, least long, most long").groupBy("key")
-    found = found.agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")).where("n > 1")
-    found = written(found.select("key", (F.col("least") < F.col("most")).alias("differ")), "repeated-keys")
-    return _key_filter(found), _key_filter(found.where("differ"))
+    found = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return written(found.where("n > 1").select("key"), "repeated-keys")
 
 
-def covered_units(docs: DataFrame, windows: Windows, search: Callable[[list[bytes], list[int], Windows], list[np.ndarray]]) -> DataFrame:
-    """doc_id, text_hash and covers of every text of (doc_id, text) that holds a repeated window.
+def _region_texts(docs: DataFrame, windows: Windows) -> DataFrame:
+    """key, piece_hash, piece and copies of every different region whose key occurs again."""
+    repeated = docs.sparkSession.sparkContext.broadcast(_key_filter(_repeated_keys(docs, windows)))
 
-    covers lists pairs (from, to) of units covered by repeated windows, in no order.
-    A region with copies is covered whole; only regions that differ from others of their
-    key are shuffled with their text. search(pieces, chunks, windows) gets the different
-    regions of one shard and the chunk of each; it returns for each region the (from, to)
-    pairs, counted from its own first unit. Rows with equal doc_id and text share one
-    result.
-    """
-    docs = docs.select("doc_id", whole_text().alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(_repeated_keys(docs, windows))
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                found = find_regions(data, offsets, windows)
+                _, _, _, begin, end, key = (c[_in_filter(repeated.value, found[5])] for c in found)
+                text, hashes = data.tobytes(), range_hashes(data, begin, end).view(np.int64)
+                pieces = [text[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(hashes), pa.array(pieces, pa.binary())], ["key", "piece_hash", "piece"])
+
+    # Each task adds up its own copies before the texts move.
+    rows = docs.select("text").mapInArrow(emit, "key long, piece_hash long, piece binary")
+    return written(rows.groupBy("key", "piece_hash", "piece").agg(F.count("*").alias("copies")), "distinct-regions", compression="zstd")
+
+
+def _region_places(docs: DataFrame, windows: Windows, keys: DataFrame) -> DataFrame:
+    """Where the regions with one of ``keys`` (and few others) begin: doc_id, text_hash, at, key and piece_hash."""
+    listed = docs.sparkSession.sparkContext.broadcast(_key_filter(keys))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, differ = shared.value
         for batch in batches:
             ids = batch.select(["doc_id", "text_hash"])
             for low, high, data, offsets in text_slices(batch["text"]):
                 found = find_regions(data, offsets, windows)
-                row, at, units, begin, end, key = (c[_in_filter(repeated, found[5])] for c in found)
-                text = data.tobytes()
-                pieces = [text[a:b] if d else None for a, b, d in zip(begin.tolist(), end.tolist(), _in_filter(differ, key).tolist())]
-                hashes = range_hashes(data, begin, end).view(np.int64)
+                row, at, _, begin, end, key = (c[_in_filter(listed.value, found[5])] for c in found)
                 owner = ids.slice(low, high - low).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*owner.columns, pa.array(at), pa.array(units, pa.int32()), pa.array(key), pa.array(hashes), pa.array(pieces, pa.binary())],
-                                                 ["doc_id", "text_hash", "at", "units", "key", "piece_hash", "piece"])
-
-    regions = written(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        emit, f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long, at long, units int, key long, piece_hash long, piece binary"), "regions")
-    distinct = written(regions.groupBy("key", "piece_hash", "units", "piece").agg(F.count("*").alias("copies")), "distinct-regions")
-    unlike = distinct.where("piece IS NOT NULL")
-    shards = max(1, unlike.count() // windows.shard)
-    frequent = unlike.groupBy("key").agg(F.ceil(F.count("*") / windows.shard).cast("int").alias("chunks")).where("chunks > 1")
-    dealt = unlike.join(frequent, "key", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+                hashes = range_hashes(data, begin, end).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*owner.columns, pa.array(at), pa.array(key), pa.array(hashes)], ["doc_id", "text_hash", "at", "key", "piece_hash"])
+
+    return docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        emit, f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long, at long, key long, piece_hash long")
+
+
+def covered_units(docs: DataFrame, windows: Windows, search: Callable[[list[bytes], np.ndarray, np.ndarray, Windows], list[np.ndarray]]) -> DataFrame:
+    """doc_id, text_hash and covers of every text of (doc_id, text) that holds a repeated window.
+
+    covers lists pairs (from, to) of units covered by repeated windows, in no order.
+    search(pieces, chunks, copies, windows) gets the different regions of one shard, the
+    chunk of each and how often it occurs; it returns for each region the (from, to)
+    pairs, counted from its own first unit. Rows with equal doc_id and text share one
+    result.
+    """
+    docs = docs.select("doc_id", whole_text().alias("text"))
+    distinct = _region_texts(docs, windows)
+    shards = max(1, distinct.count() // windows.shard)
+    # Written first, so that Spark knows its size and need not move the texts to find these few keys.
+    frequent = written(distinct.groupBy("key").agg(F.ceil(F.count("*") / windows.shard).cast("int").alias("chunks")).where("chunks > 1"), "frequent-keys")
+    dealt = distinct.join(frequent, "key", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
     dealt = dealt.withColumn("chunk", F.pmod("piece_hash", F.col("chunks")).cast("int")).withColumn(
         "meets", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
         F.when(F.col("chunks") == 1, F.pmod("key", F.lit(shards))).otherwise(F.col("key")).alias("shard"),
@@ -159,17 +169,17 @@ def covered_units(docs: DataFrame, windows: Windows, search: Callable[[list[byte
     )
 
     def judge(table: pa.Table) -> pa.Table:
-        found = search(table["piece"].to_pylist(), table["chunk"].to_pylist(), windows)
-        keep = [i for i, (covers, copies) in enumerate(zip(found, table["copies"].to_pylist())) if len(covers) and copies == 1]
+        found = search(table["piece"].to_pylist(), table["chunk"].to_numpy(), table["copies"].to_numpy(), windows)
+        keep = [i for i, covers in enumerate(found) if len(covers)]
         covers = pa.array([found[i].ravel().tolist() for i in keep], pa.list_(pa.int32()))
         rows = table.select(["key", "piece_hash"]).take(pa.array(keep, pa.int64()))
         return pa.table([*rows.columns, covers], names=["key", "piece_hash", "covers"])
 
     verdicts = written(dealt.groupBy("shard", "one", "other").applyInArrow(judge, "key long, piece_hash long, covers array<int>"), "repeats")
+    places = _region_places(docs, windows, verdicts)
     # Each pair of chunks tells of a region on its own.
     verdicts = verdicts.groupBy("key", "piece_hash").agg(F.flatten(F.collect_set("covers")).alias("covers"))
-    verdicts = verdicts.union(distinct.where("copies > 1").select("key", "piece_hash", F.array(F.lit(0), F.col("units")).alias("covers")))
-    return regions.drop("piece", "units").join(verdicts, ["key", "piece_hash"]).groupBy("doc_id", "text_hash").agg(
+    return places.join(verdicts, ["key", "piece_hash"]).groupBy("doc_id", "text_hash").agg(
         F.flatten(F.collect_list(F.transform("covers", lambda x: x + F.col("at")))).alias("covers"))
 
 

@@ -1,7 +1,8 @@
 """Repeated byte strings, found with suffix arrays.
 
 Each shard of regions gets its suffix array and common prefixes; neighbours in suffix
-order that share a whole window repeat it. Chunks of a very frequent key have suffix
+order that share a whole window repeat it, and so does a region that stands for several
+copies. Chunks of a very frequent key have suffix
 arrays of their own, which are merged by binary search.
 """
 
@@ -20,16 +21,18 @@ from staylens.llm.suffixes import SuffixArray
 class _Shard:
     """Suffix array of one chunk, with the windows in suffix order."""
 
-    def __init__(self, pieces: list[bytes], size: int):
+    def __init__(self, pieces: list[bytes], copies: np.ndarray, size: int):
         self.data = np.frombuffer(b"".join(pieces), np.uint8)
         self.suffixes = SuffixArray(self.data.astype(np.int16) + 1, np.array([len(p) for p in pieces]))
+        self.copies = np.repeat(copies, self.suffixes.sizes)
         order = self.suffixes.order
         self.slots = np.flatnonzero(self.suffixes.ends[order] - order >= size)
         self.first, self.size = order[self.slots], size
         self.repeated = np.zeros(len(self.data) + 1, bool)
 
     def within(self) -> None:
-        """Mark windows that the next one in order equals."""
+        """Mark windows that the next one in order equals, or that have copies."""
+        self.repeated[self.first[self.copies[self.first] > 1]] = True
         if len(self.slots) > 1:
             shared = np.minimum.reduceat(self.suffixes.shared[: self.slots[-1] + 1], self.slots[:-1] + 1)
             same = shared >= self.size
@@ -58,11 +61,11 @@ class _Shard:
             other.repeated[other.first[low[hit]]] = True
 
 
-def search_suffixes(pieces: list[bytes], chunks: list[int], windows: Windows) -> list[np.ndarray]:
+def search_suffixes(pieces: list[bytes], chunks: np.ndarray, copies: np.ndarray, windows: Windows) -> list[np.ndarray]:
     """Covered runs of each region: those of windows met again in the shard."""
     found: list[np.ndarray] = [np.zeros((0, 2), np.int64)] * len(pieces)
-    groups = [[i for i, c in enumerate(chunks) if c == chunk] for chunk in sorted(set(chunks))]
-    shards = [_Shard([pieces[i] for i in group], windows.size) for group in groups]
+    groups = [np.flatnonzero(chunks == chunk) for chunk in np.unique(chunks)]
+    shards = [_Shard([pieces[i] for i in group], copies[group], windows.size) for group in groups]
     for shard in shards:
         shard.within()
     for i, shard in enumerate(shards):
@@ -93,7 +96,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 400, shard: int = 4000) -
     n_bytes, n_removed, n_spans (removed runs) and kept_sha256, one row per row. A null
     text is empty; rows that repeat a document repeat its text.
     """
-    windows = Windows("bytes", size, min(40, size), shard)
+    windows = Windows("bytes", size, min(120, size), shard)
     covers = covered_units(docs, windows, search_suffixes)
     return without_repeats(docs, covers, _without_bytes, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
