@@ -4,7 +4,8 @@ The model's protobuf is read once on the driver; executors rebuild normaliser,
 pieces, merges or unigram scores, and byte fallback from it. Text is cut where a word
 mark follows a word: no piece of such a model spans that place, so each distinct
 stretch is encoded once and reused. Every stretch is also encoded by the sentencepiece
-library when it is first met, and the two must agree.
+library when it is first met, and the two must agree. Models that allow no such cut encode
+whole texts, each checked in the same way.
 """
 
 from __future__ import annotations
@@ -140,7 +141,7 @@ class Codec:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and where each text's ids end."""
         if not self.by_stretch:
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids = self._same(texts, texts)
             return np.array([i for t in ids for i in t], np.int32), np.cumsum([len(t) for t in ids], dtype=np.int64)
         if len(self.seen) > REMEMBERED:
             self._forget()

@@ -11,10 +11,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import sentencepiece_model_pb2
+from tokenizers import Tokenizer, models
 
 from staylens.llm import exact_dedup, fingerprints, jaccard_join, lempel_ziv_dedup, mixing, suffix_dedup, toxicity, url_rules, warc
 from staylens.llm.common import text_slices
-from staylens.llm.sentencepiece import decode_tokens, encode_texts
+from staylens.llm.sentencepiece import Codec, ParityError, decode_tokens, encode_texts
 from staylens.llm.suffixes import SuffixArray
 from staylens.session import run_folder
 
@@ -142,6 +144,25 @@ def test_tokens_decode_to_the_text(docs, rows):
     assert {r.doc_id: r.decoded for r in got} == {i: t or "" for i, t, *_ in rows} and all(r.round_trip for r in got)
 
 
+@pytest.mark.parametrize("fallback", [True, False])
+@pytest.mark.parametrize("strip", [True, False])
+def test_unigram_models_agree_with_their_library(fallback, strip):
+    """A made-up unigram model of a few pieces, with and without byte fallback and white space removal."""
+    proto = sentencepiece_model_pb2.ModelProto()
+    proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback = 1, fallback
+    proto.normalizer_spec.add_dummy_prefix, proto.normalizer_spec.remove_extra_whitespaces = True, strip
+    pieces = [("<unk>", 0, 2)] + [(f"<0x{b:02X}>", 0, 6) for b in range(256) if fallback]
+    for piece, score, kind in pieces + [(p, -1 - i / 3, 1) for i, p in enumerate(["▁", "a", "b", "c", "ab", "▁ab", "▁a", "bc", "▁cab"])]:
+        proto.pieces.add(piece=piece, score=score, type=kind)
+    codec, texts = Codec(proto.SerializeToString()), ["ab cab", "", "a  b ", " x é abc", "   ", "bc"]
+    ids, ends = codec.encode(texts)
+    parts = [p.tolist() for p in np.split(ids, ends[:-1])]
+    assert parts == codec.peer.encode(texts) and [codec.decode(p) for p in parts] == codec.peer.decode(parts)
+    codec.tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), ("z", -1.0)], 0))
+    with pytest.raises(ParityError):
+        codec.encode(["abc cba"])
+
+
 def test_raking_meets_the_targets():
     table = np.array([[[30.0], [10.0]], [[5.0], [55.0]]])
     fitted = mixing.rake(table, [np.array([0.5, 0.5]), np.array([0.3, 0.7]), np.array([1.0])])
