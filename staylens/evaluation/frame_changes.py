@@ -1,4 +1,4 @@
-"""What differs between two builds of a frame: rows added, removed and changed, and drift between groups of stays."""
+"""What differs between two builds of a frame: rows added, removed and changed."""
 
 from __future__ import annotations
 
