@@ -5,7 +5,7 @@ from __future__ import annotations
 from staylens.models import estimators as E
 from staylens.plans.cohort import leakage_column_audit
 from staylens.session import run_folder
-from staylens.streaming.chart_stats import read_chart_stream
+from staylens.streaming.chart_stats import read_event_stream
 from tests.test_models import KEYS, _design, planted  # the fixture is used by name
 
 
@@ -18,6 +18,20 @@ def test_forest_ignores_partitioning(planted):
     assert one == two
 
 
+def test_forest_is_fitted_in_groups_of_different_trees(spark, planted):
+    pre, train, test = _design(planted)
+    forest = E.fit_random_forest(train, E.balanced_weights(train), trees=30)
+    assert [m.getNumTrees for m in forest.models] == [25, 5]
+    assert forest.models[0].trees[0].toDebugString != forest.models[1].trees[0].toDebugString
+    alone = [{r.stay_id: r for r in E.Forest([m]).predict(test, KEYS).collect()} for m in forest.models]
+    folder = run_folder(spark, "forest-bundle")
+    names = ["heart_rate_mean_24h", "noise"], ["first_careunit"]
+    E.save_bundle(spark, folder, forest, pre, names[0] + names[1], *names)
+    for row in E.load_bundle(spark, folder)[0].predict(test, KEYS).collect():
+        first, second = (votes[row.stay_id].prob_class_0 for votes in alone)
+        assert abs(row.prob_class_0 - (25 * first + 5 * second) / 30) < 1e-12
+
+
 def test_boosting_runs_past_a_few_rounds(planted):
     _, train, _ = _design(planted)
     model = E.fit_boosting(train, E.balanced_weights(train), E.BoostingParams(max_iter=40, max_leaf_nodes=4))
@@ -38,6 +52,6 @@ def test_chart_stream_reads_a_folder_by_uri(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/chartevents.parquet").limit(40)
     rows.repartition(2).write.parquet(f"{folder}/chartevents.parquet")
     uri = folder if folder.startswith("file:") else f"file://{folder}"
-    query = read_chart_stream(spark, f"{uri}/chartevents.parquet").writeStream.format("memory").queryName("chart_by_uri").trigger(availableNow=True).start()
+    query = read_event_stream(spark, f"{uri}/chartevents.parquet", "chartevents").writeStream.format("memory").queryName("chart_by_uri").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("chart_by_uri").count() == 40
