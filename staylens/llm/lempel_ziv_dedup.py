@@ -45,7 +45,7 @@ def parse_factors(matches: np.ndarray, first: np.ndarray, last: np.ndarray, leas
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (first[:0],) * 3
 
 
-def search_factors(pieces: list[bytes], chunks: np.ndarray, copies: np.ndarray, windows: Windows) -> list[np.ndarray]:
+def search_factors(pieces: list[bytes], copies: np.ndarray, windows: Windows) -> list[np.ndarray]:
     """Covered runs of each region: its long factors."""
     data, offsets = np.frombuffer(b"".join(pieces), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
     starts, ends, first = word_bounds(data, offsets)

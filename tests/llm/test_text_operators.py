@@ -14,7 +14,9 @@ import pytest
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer, models
 
-from staylens.llm import exact_dedup, fingerprints, jaccard_join, lempel_ziv_dedup, mixing, suffix_dedup, toxicity, url_rules, warc
+from staylens.llm import (
+    exact_dedup, fingerprints, jaccard_join, lempel_ziv_dedup, mixing, repeats, suffix_dedup, toxicity, url_rules, warc,
+)
 from staylens.llm.common import text_slices
 from staylens.llm.sentencepiece import Codec, ParityError, decode_tokens, encode_texts
 from staylens.llm.suffixes import SuffixArray
@@ -257,3 +259,32 @@ def test_trie_links_the_groups_that_all_pairs_would(monkeypatch):
                 assert found[i] != found[j]
                 found = [found[i] if g == found[j] else g for g in found]
             assert [expected.index(g) for g in expected] == [found.index(g) for g in found]
+
+
+def test_filter_of_keys_tells_the_smallest_hashes_apart(spark):
+    # Made-up keys as they are filed: each the smallest of 281 hashes of 42 bits.
+    draw = np.random.default_rng(3)
+    keys = ((1 - draw.random(400_000) ** (1 / 281)) * (1 << 42)).astype(np.int64)
+    listed, others = np.split(keys, 2)
+    bits = repeats._key_filter(spark.createDataFrame([(k,) for k in listed.tolist()], "key long"))
+    assert repeats._in_filter(bits, listed).all()
+    assert repeats._in_filter(bits, others).mean() < 0.1
+
+
+def test_regions_around_a_common_line_do_not_all_meet(spark):
+    # Made-up texts: one line in 60 of them, and a longer passage around it in two.
+    draw = random.Random(8)
+    text = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    line, before = text(200), text(250)
+    texts = [text(300) + line + text(300) for _ in range(58)] + [text(90) + before + line + text(90) for _ in range(2)]
+    met = spark.sparkContext.accumulator(0)
+
+    def search(pieces, copies, windows):
+        met.add(len(pieces))
+        return suffix_dedup.search_suffixes(pieces, copies, windows)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    covers = repeats.covered_units(docs, repeats.Windows("bytes", 400, 120, 10), search).collect()
+    runs = {r.doc_id: repeats.merge_runs(np.array(r.covers).reshape(-1, 2)).tolist() for r in covers}
+    assert runs == {58: [[90, 540]], 59: [[90, 540]]}
+    assert met.value < 60
