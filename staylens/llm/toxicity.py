@@ -100,7 +100,8 @@ class KneserNey:
     """Discounted continuation counts of both classes, interpolated with the shared ones.
 
     words: by class, a word's share of the class's counts plus what the shared counts add.
-    pairs: the same for a word after a given one, before ``left`` of the shorter history is added.
+    pairs: the same for a word after a given one, before ``left`` of the shorter history is added; here the
+    discount is shared by both classes.
     The last entry of pairs and left stands for what keeps no count of its own.
     """
 
@@ -171,14 +172,17 @@ def fit_language_models(sample: DataFrame, docs: DataFrame) -> KneserNey:
 
     size = len(before_keys) + 1
     all_pairs = np.bincount(first, counts(firsts, 0) + counts(firsts, 1), size)
-    taken = np.bincount(pair_first, kept(pairs, 0) + kept(pairs, 1), size)
+    both = counts(pairs, 0) + counts(pairs, 1)
+    taken = np.bincount(pair_first, both, size)
+    # What the discount takes from a pair goes back to it in both classes alike, so a few more finds in one class tell little.
+    returned = np.divide(both - kept(pairs, 0) - kept(pairs, 1), all_pairs[pair_first])
     left = 1 - np.divide(taken, all_pairs, out=np.zeros(size), where=all_pairs > 0)
     by_word, by_pair = [], []
     for c in (0, 1):
         after = np.bincount(first, counts(firsts, c), size)[pair_first]
         share = np.divide(kept(pairs, c), after, out=np.zeros(len(pair)), where=after > 0)
         by_word.append(np.bincount(word, kept(words, c), len(word_keys)) / max(totals[c], 1) + backoff)
-        by_pair.append(np.bincount(pair, share, len(pair_keys) + 1))
+        by_pair.append(np.bincount(pair, share + returned, len(pair_keys) + 1))
     return KneserNey(word_keys, pair_keys, before_keys, np.array(by_word), np.array(by_pair), np.clip(left, 1e-3, 1))
 
 

@@ -210,6 +210,17 @@ def test_held_out_toxicity(spark, monkeypatch):
     assert {tuple(r) for r in toxicity.drop_toxic(shared, labels).collect()} == {(None, good), (1, good), (None, None)}
 
 
+def test_pairs_of_about_equal_counts_tell_little(spark):
+    """Made-up texts: "a b" follows five words in toxic and three in ordinary ones, "a zz" nine and none."""
+    letters = lambda i: "x" + "abcdefghij"[i // 10] + "abcdefghij"[i % 10]
+    text = lambda word, n: ". ".join(f"{letters(i)} a {word}" for i in range(n))
+    sample = spark.createDataFrame(
+        [(toxic, text("c", 90)) for toxic in (0, 1)] + [(0, text("b", 3)), (1, text("b", 5)), (1, text("zz", 9))], "toxic int, text string")
+    language = toxicity.fit_language_models(sample, sample)
+    gain = lambda pair: language.gain(*toxicity._pairs(*toxicity._words(*next(text_slices(pa.array([pair])))[2:])))[1]
+    assert abs(gain("a b")) < 1 and gain("a zz") > 1
+
+
 def test_continuation_counts_are_exact(spark):
     """A made-up text in which one word follows 5,000 different ones."""
     letters = lambda i: "".join("abcdefghij"[int(d)] for d in str(i))
